@@ -67,19 +67,13 @@ def parse_envelopes(df: DataFrame, text_col: str = "payload", data_type: T.DataT
     re-evaluate ``from_json``. Non-objects give null ``data`` and ``metadata``.
     """
     text = F.col(text_col)
-    env = F.from_json(text, envelope_schema(data_type))
-    parsed = is_json_object(text)
-    out = df.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(
-                    parsed.alias("parsed"),
-                    F.when(parsed, env["data"]).alias("data"),
-                    F.when(parsed, env["metadata"]).alias("metadata"),
-                )
-            )
-        ),
+    once = F.struct(is_json_object(text).alias("parsed"), F.from_json(text, envelope_schema(data_type)).alias("__env"))
+    out = df.select("*", F.inline(F.array(once)))
+    return out.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        "parsed",
+        F.when(F.col("parsed"), F.col("__env")["data"]).alias("data"),
+        F.when(F.col("parsed"), F.col("__env")["metadata"]).alias("metadata"),
     )
     return out
 

@@ -102,3 +102,32 @@ def person_changes(records: DataFrame, fields: Sequence[str] = ("id", "name", "g
 def change_order() -> list[Column]:
     """Change order: metadata change time, then stream sequence, then shard."""
     return [F.col("changed_at"), F.col("sequence"), F.col("shard")]
+
+
+def settle_envelopes(
+    records: DataFrame,
+    fields: Sequence[str] = ("id", "name", "gender", "time_stamp"),
+    key: str = "id",
+    order_fields: Sequence[str] = ("time_stamp",),
+) -> DataFrame:
+    """Parse person envelopes and keep each key's deciding change.
+
+    Changes need a non-null key, non-null ordering fields and a change
+    operation; per key the greatest (ordering fields..., sequence) decides and
+    a delete removes the key. Returns the data fields and the operation.
+    """
+    parsed = parsed_records(records)
+    d = F.col("data")
+    usable = parsed.filter(d[key].isNotNull() & has_change_operation())
+    for f in order_fields:
+        usable = usable.filter(d[f].isNotNull())
+    rows = usable.select(
+        *[d[f].alias(f) for f in fields],
+        normalized_operation(meta("operation")).alias("operation"),
+        operation_action(meta("operation")).alias("action"),
+        "sequence",
+    )
+    from tidemark.operators.merge import apply_changes
+
+    live = apply_changes(rows, key, [*[F.col(f) for f in order_fields], F.col("sequence")])
+    return live.select(*fields, "operation")

@@ -133,9 +133,13 @@ def per_table_cdc_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("schema_name", "table_name", "record_key", "data")
 
 
+# Columns a person change needs to be applied: key, values, order and action.
+APPLY_COLUMNS = ("id", "name", "gender", "time_stamp", "changed_at", "sequence", "shard", "action")
+
+
 def cdc_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each live person's current row after the whole change log."""
-    changes = person_changes(load(spark, tables_dir, "change_records"))
+    changes = person_changes(load(spark, tables_dir, "change_records")).select(*APPLY_COLUMNS)
     live = apply_changes(changes, "id", change_order())
     return live.select("id", "name", "gender", "time_stamp", "changed_at")
 
@@ -146,7 +150,8 @@ PERSON_AS_OF = "2025-03-08 00:00:00"
 def person_as_of(spark: SparkSession, tables_dir: str, at: str = PERSON_AS_OF) -> DataFrame:
     """The person table as it stood at ``at`` (UTC), from the change log alone."""
     at_ts = F.to_timestamp(F.lit(at + "Z"), "yyyy-MM-dd HH:mm:ssX")
-    changes = person_changes(load(spark, tables_dir, "change_records")).filter(F.col("changed_at") <= at_ts)
+    changes = person_changes(load(spark, tables_dir, "change_records")).select(*APPLY_COLUMNS)
+    changes = changes.filter(F.col("changed_at") <= at_ts)
     live = apply_changes(changes, "id", change_order())
     return live.select("id", "name", "gender", "time_stamp", "changed_at")
 
@@ -313,3 +318,12 @@ def drop_repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = load(spark, tables_dir, "change_records")
     first = records.groupBy("partition_key", "data").agg(F.min(F.struct("arrival_ts", "shard", "sequence")).alias("f"))
     return first.select(F.col("f.sequence"), F.col("f.shard"), "partition_key", F.col("f.arrival_ts"), "data")
+
+
+# Reference SQL (DuckDB dialect).
+FIRST_ARRIVAL_PER_PAYLOAD_SQL = """
+SELECT sequence, shard, partition_key, arrival_ts, data FROM (
+  SELECT *, row_number() OVER (PARTITION BY partition_key, data ORDER BY arrival_ts, shard, sequence) AS rn
+  FROM change_records)
+WHERE rn = 1
+"""

@@ -65,3 +65,8 @@ def preview(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
 def preview_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten person-extract rows with the smallest id, in id order."""
     return preview(load(spark, tables_dir, "person_extract"), 10, ["id"])
+
+
+# Reference SQL (DuckDB dialect).
+PERSON_PREVIEW_SQL = "SELECT id, name, gender, time_stamp, extracted_at FROM person_extract ORDER BY id LIMIT 10"
+PERSON_EXTRACT_SQL = "SELECT id, name, gender, time_stamp, extracted_at FROM person_extract"

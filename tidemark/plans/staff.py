@@ -266,3 +266,59 @@ def commit_day_rows(spark: SparkSession, tables_dir: str, day: str = COMMIT_DAY)
     return spark.sql(
         "SELECT * FROM {t} WHERE startswith(_commit_time, :day)", args={"day": stamp}, t=current
     ).select(*OUT)
+
+
+def _carried_sql(col: str) -> str:
+    return f"CASE WHEN list_contains(string_split(batch_columns, ','), '{col}') THEN {col} END AS {col}"
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose result a single query can state.
+PRECOMBINE_LATEST_SQL = """
+SELECT batch_id, id, row_no, name, age FROM (
+  SELECT batch_id, id, row_no, name, age,
+         row_number() OVER (PARTITION BY batch_id, id ORDER BY age DESC NULLS LAST, row_no DESC) AS rn
+  FROM staff_batches WHERE action <> 'delete' AND id IS NOT NULL)
+WHERE rn = 1
+"""
+
+BATCH_VALIDATION_SQL = """
+WITH per_key AS (
+  SELECT batch_id, id, count(*) AS n FROM staff_batches WHERE id IS NOT NULL GROUP BY batch_id, id),
+repeated AS (SELECT batch_id, count(*) AS repeated_ids FROM per_key WHERE n > 1 GROUP BY batch_id)
+SELECT b.batch_id, min(commit_time) AS commit_time, min(action) AS action, count(*) AS row_count,
+       count(*) FILTER (WHERE id IS NULL) AS null_ids,
+       count(*) FILTER (WHERE id IS NOT NULL AND id <> trim(id)) AS padded_ids,
+       coalesce(any_value(r.repeated_ids), 0) AS repeated_ids,
+       count(*) FILTER (WHERE id IS NULL) > 0 AS rejected
+FROM staff_batches b LEFT JOIN repeated r USING (batch_id)
+GROUP BY b.batch_id
+"""
+
+_CARRIED = ", ".join(_carried_sql(c) for c in VALUES)
+_LOAD_SQL = f"""
+WITH loads AS (
+  SELECT batch_id, min(commit_time) AS commit_time, count(*) FILTER (WHERE id IS NULL) AS nulls
+  FROM staff_batches WHERE action = 'load' GROUP BY batch_id),
+chosen AS (SELECT batch_id, commit_time FROM loads
+           WHERE commit_time = (SELECT max(commit_time) FROM loads) AND nulls = 0),
+carried AS (SELECT batch_id, row_no, id, {_CARRIED} FROM staff_batches),
+ranked AS (
+  SELECT c.*, k.commit_time AS _commit_time,
+         row_number() OVER (PARTITION BY c.id ORDER BY c.age DESC NULLS LAST, c.row_no DESC) AS rn
+  FROM carried c JOIN chosen k USING (batch_id)),
+loaded AS (SELECT id, name, age, salary, pincode, _commit_time FROM ranked WHERE rn = 1)
+"""
+
+INITIAL_LOAD_SQL = _LOAD_SQL + "SELECT * FROM loaded"
+
+BULK_INSERT_APPEND_SQL = (
+    _LOAD_SQL
+    + f""",
+bulk AS (
+  SELECT id, name, age, salary, pincode, commit_time AS _commit_time
+  FROM (SELECT id, commit_time, action, {_CARRIED} FROM staff_batches) WHERE action = 'bulk_insert'),
+all_rows AS (SELECT * FROM loaded UNION ALL SELECT * FROM bulk),
+repeated AS (SELECT id FROM all_rows WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+SELECT a.*, a.id IS NOT NULL AND a.id IN (SELECT id FROM repeated) AS duplicate_key FROM all_rows a
+"""
+)

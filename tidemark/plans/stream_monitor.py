@@ -117,3 +117,23 @@ def stream_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fields.groupBy("schema_name", "table_name", "field").agg(
         F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
     ).withColumn("known", known)
+
+
+# Reference SQL (DuckDB dialect).
+SHARD_THROUGHPUT_SQL = """
+WITH r AS (SELECT DISTINCT ON (shard, sequence) shard, sequence, arrival_ts, data FROM change_records)
+SELECT shard, date_trunc('second', arrival_ts) AS window_start, count(*) AS records,
+       CAST(sum(octet_length(data)) AS BIGINT) AS bytes, sum(octet_length(data)) > 1048576 AS over_limit
+FROM r GROUP BY ALL
+"""
+
+HOT_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT ON (shard, sequence) shard, sequence, partition_key FROM change_records),
+per_shard AS (SELECT partition_key, shard, count(*) AS n FROM r GROUP BY ALL),
+ranked AS (SELECT *, rank() OVER (PARTITION BY partition_key ORDER BY n DESC) AS rk FROM per_shard),
+per_key AS (SELECT partition_key, sum(n) AS records, min(shard) FILTER (WHERE rk = 1) AS shard
+            FROM ranked GROUP BY partition_key)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, partition_key) AS INTEGER) AS rank, partition_key,
+       CAST(records AS BIGINT) AS records, records / (SELECT count(*) FROM r) AS share, shard
+FROM per_key ORDER BY records DESC, partition_key LIMIT 10
+"""
