@@ -153,3 +153,180 @@ def stale(tables_dir):
                     out.append((c["shard"], c["sequence"]))
                     break
     return sorted(out)
+
+
+def parsed_all(tables_dir):
+    out = []
+    for r in rows(tables_dir, "change_records"):
+        text, j = parse(r["data"])
+        m = obj(j.get("metadata")) if j else None
+        d = obj(j.get("data")) if j else None
+        out.append((r, text, j, m, d))
+    return out
+
+
+def envelope_parse(tables_dir):
+    out = []
+    for r, text, j, m, d in parsed_all(tables_dir):
+        d, m = d or {}, m or {}
+        tid = m.get("transaction-id")
+        tid = tid if isinstance(tid, int) and not isinstance(tid, bool) and -(2**63) <= tid < 2**63 else None
+        out.append((r["sequence"], r["shard"], j is not None, int32(d.get("id")), text_of(d.get("name")),
+                    text_of(d.get("gender")), text_of(d.get("time_stamp")), text_of(m.get("timestamp")),
+                    text_of(m.get("record-type")), text_of(m.get("operation")), text_of(m.get("schema-name")),
+                    text_of(m.get("table-name")), tid))
+    return sorted(out, key=repr)
+
+
+def required_split(tables_dir):
+    out = []
+    for r, text, j, m, d in parsed_all(tables_dir):
+        d = d or {}
+        vals = {"id": int32(d.get("id")), "name": text_of(d.get("name")), "gender": text_of(d.get("gender")),
+                "time_stamp": text_of(d.get("time_stamp"))}
+        missing = ",".join(k for k in ("id", "name", "gender", "time_stamp") if vals[k] is None)
+        out.append((r["sequence"], r["shard"], missing == "", missing))
+    return sorted(out)
+
+
+def like(pattern, s):
+    return re.fullmatch(".*".join(re.escape(p) for p in pattern.split("%")), s, re.DOTALL) is not None
+
+
+def selected(rules, s, t):
+    if not isinstance(s, str) or not isinstance(t, str):
+        return False
+    inc = any(a == "include" and like(sp, s) and like(tp, t) for _, sp, tp, a in rules)
+    exc = any(a == "exclude" and like(sp, s) and like(tp, t) for _, sp, tp, a in rules)
+    return inc and not exc
+
+
+def selection(tables_dir):
+    rules = [(r["rule_id"], r["schema_pattern"], r["table_pattern"], r["action"]) for r in rows(tables_dir, "selection_rules")]
+    out = []
+    for r, text, j, m, d in parsed_all(tables_dir):
+        if m and selected(rules, m.get("schema-name"), m.get("table-name")):
+            out.append((r["sequence"], r["shard"], m["schema-name"], m["table-name"]))
+    return sorted(out)
+
+
+def routing(tables_dir):
+    out = []
+    for r, text, j, m, d in parsed_all(tables_dir):
+        if m is None:
+            continue
+        op = text_of(m.get("operation"))
+        n = norm_op(op)
+        action = "upsert" if n in ("insert", "update", "load") else "delete" if n == "delete" else "reject"
+        out.append((r["sequence"], r["shard"], op, action))
+    return sorted(out, key=repr)
+
+
+def distinct_rows(tables_dir):
+    seen, out = set(), []
+    for r, text, j, m, d in parsed_all(tables_dir):
+        if (r["shard"], r["sequence"]) in seen:
+            continue
+        seen.add((r["shard"], r["sequence"]))
+        out.append((r, text, j, m, d))
+    return out
+
+
+def table_statistics(tables_dir):
+    acc = {}
+    for r, text, j, m, d in distinct_rows(tables_dir):
+        if not m or not isinstance(m.get("schema-name"), str) or not isinstance(m.get("table-name"), str):
+            continue
+        if m.get("record-type") != "data":
+            continue
+        k = (m["schema-name"], m["table-name"])
+        c = acc.setdefault(k, [0] * 6)
+        n = norm_op(m.get("operation"))
+        c[OPS.index(n) if n in OPS else 4] += 1
+        c[5] += 1
+    return {k: tuple(v) for k, v in acc.items()}
+
+
+def late_arrivals(tables_dir):
+    acc = {}
+    for r, text, j, m, d in distinct_rows(tables_dir):
+        ts = instant((m or {}).get("timestamp"))
+        if ts is None:
+            continue
+        lag = (r["arrival_ts"] - ts).total_seconds()
+        k = (r["shard"], r["arrival_ts"].astimezone(timezone.utc).date())
+        a = acc.setdefault(k, [0, 0, None])
+        a[0] += 1
+        a[1] += lag > 300
+        a[2] = lag if a[2] is None else max(a[2], lag)
+    return {k: (a[0], a[1], round(a[2], 6)) for k, a in acc.items()}
+
+
+def lags_by_shard(tables_dir):
+    acc = {}
+    for r, text, j, m, d in distinct_rows(tables_dir):
+        ts = instant((m or {}).get("timestamp"))
+        if ts is not None:
+            acc.setdefault(r["shard"], []).append((r["arrival_ts"] - ts).total_seconds())
+    return acc
+
+
+def transactions(tables_dir):
+    acc = {}
+    for r, text, j, m, d in distinct_rows(tables_dir):
+        if not m or m.get("record-type") != "data":
+            continue
+        tid = m.get("transaction-id")
+        if not isinstance(tid, int) or isinstance(tid, bool):
+            continue
+        a = acc.setdefault(tid, [0, set(), []])
+        a[0] += 1
+        a[1].add(f"{text_of(m.get('schema-name')) or ''}.{text_of(m.get('table-name')) or ''}")
+        ts = instant(m.get("timestamp"))
+        if ts is not None:
+            a[2].append(ts)
+    return {k: (a[0], sorted(a[1]), min(a[2]) if a[2] else None, max(a[2]) if a[2] else None) for k, a in acc.items()}
+
+
+def field_inventory(tables_dir):
+    acc = {}
+    for r, text, j, m, d in distinct_rows(tables_dir):
+        if not m or d is None or not isinstance(m.get("schema-name"), str) or not isinstance(m.get("table-name"), str):
+            continue
+        ts = instant(m.get("timestamp"))
+        if ts is None:
+            continue
+        for f in d:
+            a = acc.setdefault((m["schema-name"], m["table-name"], f), [0, ts, ts])
+            a[0] += 1
+            a[1], a[2] = min(a[1], ts), max(a[2], ts)
+    return {k: (a[0], a[1], a[2], k[2] in ("id", "name", "gender", "time_stamp")) for k, a in acc.items()}
+
+
+def order_totals(tables_dir):
+    from decimal import Decimal
+
+    best = {}
+    for r, text, j, m, d in parsed_all(tables_dir):
+        if not m or m.get("schema-name") != "sales" or m.get("table-name") != "orders" or m.get("record-type") != "data":
+            continue
+        if norm_op(m.get("operation")) not in OPS or instant(m.get("timestamp")) is None:
+            continue
+        key = (d or {}).get("order_no")
+        if not isinstance(key, int) or isinstance(key, bool):
+            continue
+        k = (instant(m["timestamp"]), r["sequence"], r["shard"])
+        if key not in best or k > best[key][0]:
+            best[key] = (k, norm_op(m["operation"]), d)
+    totals = {}
+    for k, op, d in best.values():
+        if op == "delete":
+            continue
+        st = text_of(d.get("status"))
+        a = totals.setdefault(st, [0, None])
+        a[0] += 1
+        amt = d.get("amount")
+        amt = amt if isinstance(amt, str) else None
+        if amt is not None and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", amt):
+            a[1] = (a[1] or Decimal(0)) + Decimal(amt).quantize(Decimal("0.01"))
+    return {k: (v[0], v[1]) for k, v in totals.items()}

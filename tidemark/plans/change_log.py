@@ -327,3 +327,10 @@ SELECT sequence, shard, partition_key, arrival_ts, data FROM (
   FROM change_records)
 WHERE rn = 1
 """
+
+
+def reconciliation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: how many extract keys the full-load records miss, add or alter."""
+    from tidemark.operators.quality import reconcile_counts
+
+    return reconcile_counts(write_verification(spark, tables_dir))
