@@ -53,19 +53,21 @@ STREAM_START = dt.datetime(2025, 3, 8, tzinfo=dt.timezone.utc)
 TAP_SECONDS = 10.0
 
 
-def _records(spark: SparkSession, tables_dir: str, **kw) -> DataFrame:
-    return read_records_stream(spark, tables_dir, RECORDS_FILE, **kw)
+def _records(spark: SparkSession, tables_dir: str, glob: str = RECORDS_FILE, max_files: int | None = None, **kw) -> DataFrame:
+    return read_records_stream(spark, tables_dir, glob, max_files_per_trigger=max_files, **kw)
 
 
 def kept_rows_table(spark: SparkSession, root: str) -> ChangeTable:
     return ChangeTable(spark, f"{root}/table", ["id"], J.KEPT_ROW_ORDER, KEPT_SCHEMA)
 
 
-def stream_to_keyed_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def stream_to_keyed_table(
+    spark: SparkSession, tables_dir: str, root: str | None = None, glob: str = RECORDS_FILE, max_files: int | None = None
+) -> DataFrame:
     """The live job: parse, drop incomplete rows, upsert by id ordered by time_stamp."""
     root = root or new_work_dir(spark, "stream-upsert")
     table = kept_rows_table(spark, root)
-    rows = J.kept_person_rows(parsed_records(_records(spark, tables_dir)))
+    rows = J.kept_person_rows(parsed_records(_records(spark, tables_dir, glob, max_files)))
     J.wait_all(J.upsert_stream(rows, table, f"{root}/_checkpoints/upsert"))
     return table.read().select("id", "name", "gender", "time_stamp", "operation")
 
@@ -74,11 +76,13 @@ def change_log_table(spark: SparkSession, root: str) -> ChangeTable:
     return ChangeTable(spark, f"{root}/table", ["id"], ["changed_at", "sequence", "shard"], CHANGE_SCHEMA)
 
 
-def cdc_stream_apply(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def cdc_stream_apply(
+    spark: SparkSession, tables_dir: str, root: str | None = None, glob: str = RECORDS_FILE, max_files: int | None = None
+) -> DataFrame:
     """The person change-log apply as a restartable stream; ignored records quarantined."""
     root = root or new_work_dir(spark, "stream-cdc")
     table = change_log_table(spark, root)
-    query = J.apply_change_log_stream(_records(spark, tables_dir), table, f"{root}/quarantine", f"{root}/_checkpoints/cdc")
+    query = J.apply_change_log_stream(_records(spark, tables_dir, glob, max_files), table, f"{root}/quarantine", f"{root}/_checkpoints/cdc")
     J.wait_all(query)
     return table.read().select("id", "name", "gender", "time_stamp", "changed_at")
 
@@ -95,10 +99,12 @@ def stream_console_tap(spark: SparkSession, tables_dir: str, seconds: float = TA
     return spark.table(name)
 
 
-def raw_stream_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def raw_stream_archive(
+    spark: SparkSession, tables_dir: str, root: str | None = None, glob: str = RECORDS_FILE, max_files: int | None = None
+) -> DataFrame:
     """Every payload archived unparsed as JSON lines with one text field, ``record``."""
     root = root or new_work_dir(spark, "archive")
-    J.wait_all(J.archive_raw(_records(spark, tables_dir), f"{root}/archive", f"{root}/_checkpoints/archive"))
+    J.wait_all(J.archive_raw(_records(spark, tables_dir, glob, max_files), f"{root}/archive", f"{root}/_checkpoints/archive"))
     return spark.read.schema("record string").json(f"{root}/archive")
 
 
@@ -125,17 +131,26 @@ def J_RECORD_SCHEMA():
     return RECORD_SCHEMA
 
 
-def drop_redelivered_records(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def drop_redelivered_records(
+    spark: SparkSession, tables_dir: str, root: str | None = None, glob: str = RECORDS_FILE, max_files: int | None = None
+) -> DataFrame:
     """Each (shard, sequence) record once, however often the stream delivered it."""
     root = root or new_work_dir(spark, "dedupe")
-    J.wait_all(J.drop_redelivered(_records(spark, tables_dir), f"{root}/records", f"{root}/_checkpoints/dedupe"))
+    J.wait_all(J.drop_redelivered(_records(spark, tables_dir, glob, max_files), f"{root}/records", f"{root}/_checkpoints/dedupe"))
     return spark.read.schema(J_RECORD_SCHEMA()).parquet(f"{root}/records")
 
 
-def stream_from_latest(spark: SparkSession, tables_dir: str, start: dt.datetime = STREAM_START, root: str | None = None) -> DataFrame:
+def stream_from_latest(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.datetime = STREAM_START,
+    root: str | None = None,
+    glob: str = RECORDS_FILE,
+    max_files: int | None = None,
+) -> DataFrame:
     """Records that arrived after ``start``; the start is fixed at first run and kept on restart."""
     root = root or new_work_dir(spark, "from-start")
-    stream = _records(spark, tables_dir, start=start, start_marker=f"{root}/_checkpoints/start_position")
+    stream = _records(spark, tables_dir, glob, max_files, start=start, start_marker=f"{root}/_checkpoints/start_position")
     J.wait_all(J.to_files(stream.select("sequence", "shard", "arrival_ts"), f"{root}/records", f"{root}/_checkpoints/stream"))
     return spark.read.schema("sequence bigint, shard int, arrival_ts timestamp").parquet(f"{root}/records")
 
