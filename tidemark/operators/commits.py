@@ -30,17 +30,13 @@ KEYED_ACTIONS = ("load", "upsert", "delete")
 ALL_ACTIONS = ("load", "upsert", "insert", "bulk_insert", "delete")
 
 
-def batch_log(batches: DataFrame, key: str = "id") -> DataFrame:
+def batch_log(batches: DataFrame, key: str = "id", key_checks: bool = True) -> DataFrame:
     """One row per batch: commit, action, carried columns and key checks.
 
     Where rows of a batch disagree on commit_time, action or batch_columns the
     least value is taken.
     """
     k = F.col(key)
-    per_key = batches.groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("n"))
-    repeated = per_key.filter(k.isNotNull() & (F.col("n") > 1)).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("repeated_ids")
-    )
     log = batches.groupBy("batch_id").agg(
         F.min("commit_time").alias("commit_time"),
         F.min("action").alias("action"),
@@ -49,10 +45,15 @@ def batch_log(batches: DataFrame, key: str = "id") -> DataFrame:
         F.count_if(k.isNull()).alias("null_ids"),
         F.count_if(k.isNotNull() & (k != F.regexp_replace(k, r"^\s+|\s+$", ""))).alias("padded_ids"),
     )
-    return (
-        log.join(repeated, "batch_id", "left")
-        .withColumn("repeated_ids", F.coalesce("repeated_ids", F.lit(0)).cast("bigint"))
-        .withColumn("rejected", F.col("null_ids") > 0)
+    log = log.withColumn("rejected", F.col("null_ids") > 0)
+    if not key_checks:
+        return log
+    per_key = batches.groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("n"))
+    repeated = per_key.filter(k.isNotNull() & (F.col("n") > 1)).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("repeated_ids")
+    )
+    return log.join(repeated, "batch_id", "left").withColumn(
+        "repeated_ids", F.coalesce("repeated_ids", F.lit(0)).cast("bigint")
     )
 
 
@@ -67,7 +68,7 @@ def accepted_commits(batches: DataFrame, actions: Sequence[str] = ALL_ACTIONS, k
 
     One small row per batch, with ``last_load``: the latest load commit overall.
     """
-    log = batch_log(batches, key).filter(~F.col("rejected") & F.col("action").isin(*actions))
+    log = batch_log(batches, key, key_checks=False).filter(~F.col("rejected") & F.col("action").isin(*actions))
     everything = Window.partitionBy()
     return log.select(
         "batch_id",
@@ -104,15 +105,17 @@ def commit_rows(
 
 
 def keyed_events(rows: DataFrame, value_cols: Sequence[str], key: str = "id", order_col: str = "age") -> DataFrame:
-    """One event per (commit, key): the precombined row of a write, or a delete.
+    """One event per (commit, key), from a single aggregation over the batch rows.
 
-    ``bulk_insert`` rows are left out; see ``bulk_rows``.
+    A write (load, upsert, insert) carries its precombined row: greatest
+    ``order_col``, nulls lowest, then greatest ``row_no``. Deletes and bulk
+    inserts carry only the key; bulk-insert rows themselves are kept apart
+    (see ``final_table``).
     """
-    writes = precombine(
-        rows.filter(F.col("action").isin("load", "upsert", "insert")).drop("batch_id"), [COMMIT, "action", key], order_col
-    ).drop("row_no")
-    deletes = rows.filter(F.col("action") == "delete").select(COMMIT, "action", key).distinct()
-    return writes.unionByName(deletes, allowMissingColumns=True)
+    packed = F.struct(F.col(order_col).alias("__o0"), F.col("row_no").alias("__o1"), *[F.col(c) for c in value_cols])
+    ev = rows.groupBy(COMMIT, "action", key).agg(F.max(packed).alias("__w"))
+    is_write = F.col("action").isin("load", "upsert", "insert")
+    return ev.select(COMMIT, "action", key, *[F.when(is_write, F.col("__w")[c]).alias(c) for c in value_cols])
 
 
 def version_history(batches: DataFrame, value_cols: Sequence[str], key: str = "id", order_col: str = "age") -> DataFrame:
@@ -157,10 +160,8 @@ def final_table(batches: DataFrame, value_cols: Sequence[str], key: str = "id",
     of that key then replaces or removes all its rows.
     """
     rows = commit_rows(batches, value_cols, ALL_ACTIONS, key)
-    events = keyed_events(rows, value_cols, key, order_col)
+    all_events = keyed_events(rows, value_cols, key, order_col)
     bulk = rows.filter(F.col("action") == "bulk_insert").drop("batch_id", "row_no")
-    markers = bulk.select(key, COMMIT, "action").distinct()
-    all_events = events.unionByName(markers, allowMissingColumns=True)
 
     packed = F.struct(COMMIT, "action", *value_cols)
     resets = all_events.filter(F.col("action").isin("load", "upsert", "delete"))

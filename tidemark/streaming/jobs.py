@@ -71,9 +71,32 @@ def foreach_nonempty(func: Callable[[DataFrame, int], None]) -> Callable[[DataFr
     return run
 
 
-def upsert_stream(rows: DataFrame, table: ChangeTable, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
-    """Upsert each non-empty micro-batch of ``rows`` into ``table``."""
-    writer = rows.writeStream.foreachBatch(foreach_nonempty(lambda df, bid: table.write_batch(bid, df))).option("checkpointLocation", checkpoint)
+COMPACT_EVERY = 50
+
+
+def _maybe_compact(table: ChangeTable, batch_id: int, every: int | None) -> None:
+    if every and (batch_id + 1) % every == 0:
+        table.compact()
+
+
+def upsert_stream(
+    rows: DataFrame,
+    table: ChangeTable,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    compact_every: int | None = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Upsert each non-empty micro-batch of ``rows`` into ``table``.
+
+    Every ``compact_every`` batches the history is folded into a snapshot, so
+    reads never merge more than that many pending batches.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(batch_id, batch)
+        _maybe_compact(table, batch_id, compact_every)
+
+    writer = rows.writeStream.foreachBatch(foreach_nonempty(write)).option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start()
 
 
@@ -84,6 +107,7 @@ def apply_change_log_stream(
     checkpoint: str,
     fields: Sequence[str] = ("id", "name", "gender", "time_stamp"),
     trigger: Trigger | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Apply the person change log as it streams; ignored records go to a quarantine.
 
@@ -100,6 +124,7 @@ def apply_change_log_stream(
         )
         changes = batch.filter(F.col("reason").isNull()).select(*RECORD_COLUMNS, *change_columns(fields))
         table.write_batch(batch_id, changes)
+        _maybe_compact(table, batch_id, compact_every)
 
     writer = classified.writeStream.foreachBatch(foreach_nonempty(write)).option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start()
