@@ -330,3 +330,108 @@ def order_totals(tables_dir):
         if amt is not None and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", amt):
             a[1] = (a[1] or Decimal(0)) + Decimal(amt).quantize(Decimal("0.01"))
     return {k: (v[0], v[1]) for k, v in totals.items()}
+
+
+SOURCE_KEYS = {("public", "person"): "id", ("public", "employees"): "emp_id", ("sales", "orders"): "order_no"}
+
+
+def int64(v):
+    if isinstance(v, bool) or not isinstance(v, int):
+        return None
+    return v if -(2**63) <= v < 2**63 else None
+
+
+def fanout(tables_dir):
+    rules = [(r["rule_id"], r["schema_pattern"], r["table_pattern"], r["action"]) for r in rows(tables_dir, "selection_rules")]
+    best = {}
+    for r, text, j, m, d in parsed_all(tables_dir):
+        if not m or not selected(rules, m.get("schema-name"), m.get("table-name")):
+            continue
+        if m.get("record-type") != "data" or norm_op(m.get("operation")) not in OPS:
+            continue
+        ts = instant(m.get("timestamp"))
+        field = SOURCE_KEYS.get((m["schema-name"], m["table-name"]))
+        if ts is None or field is None or d is None:
+            continue
+        key = int64(d.get(field))
+        if key is None:
+            continue
+        k = (m["schema-name"], m["table-name"], str(key))
+        order = (ts, r["sequence"], r["shard"])
+        if k not in best or order > best[k][0]:
+            best[k] = (order, norm_op(m["operation"]), d)
+    return {k: d for k, (_, op, d) in best.items() if op != "delete"}
+
+
+def write_verification(tables_dir):
+    best = {}
+    for r, text, j, m, d in parsed_all(tables_dir):
+        if not m or m.get("schema-name") != "public" or m.get("table-name") != "person":
+            continue
+        if norm_op(m.get("operation")) != "load":
+            continue
+        pid = int32((d or {}).get("id"))
+        if pid is None:
+            continue
+        ts = instant(m.get("timestamp"))
+        order = ((ts is not None, ts or datetime.min.replace(tzinfo=timezone.utc)), r["sequence"], r["shard"])
+        if pid not in best or order > best[pid][0]:
+            best[pid] = (order, (text_of(d.get("name")), text_of(d.get("gender")), text_of(d.get("time_stamp"))))
+    actual = {k: v for k, (_, v) in best.items()}
+    expected = {r["id"]: (r["name"], r["gender"], r["time_stamp"]) for r in rows(tables_dir, "person_extract")}
+    out = {}
+    for k in set(actual) | set(expected):
+        if k not in actual:
+            out[k] = "missing"
+        elif k not in expected:
+            out[k] = "extra"
+        elif actual[k] != expected[k]:
+            out[k] = "different"
+    return out
+
+
+def nested(tables_dir):
+    def fields_of(v, names):
+        if not isinstance(v, dict):
+            return None
+        return tuple(text_of(v.get(n)) for n in names)
+
+    out = []
+    for r, text, j, m, d in parsed_all(tables_dir):
+        if not m or m.get("schema-name") != "public" or m.get("table-name") != "person" or d is None:
+            continue
+        if not any(k in d for k in ("address", "phones", "prefs")):
+            continue
+        phones = d.get("phones")
+        phones = [fields_of(p, ("kind", "number", "ext")) for p in phones] if isinstance(phones, list) else None
+        prefs = d.get("prefs")
+        if isinstance(prefs, dict):
+            prefs = {
+                k: ((v.get("on") if isinstance(v.get("on"), bool) else None), text_of(v.get("since"))) if isinstance(v, dict) else None
+                for k, v in prefs.items()
+            }
+        else:
+            prefs = None
+        out.append((r["sequence"], r["shard"], int32(d.get("id")), fields_of(d.get("address"), ("city", "zip", "unit")), phones, prefs))
+    return sorted(out, key=repr)
+
+
+def replication_modes(tables_dir):
+    cut = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    extract = {r["id"]: (r["name"], r["gender"], r["time_stamp"]) for r in rows(tables_dir, "person_extract")}
+    changes = person_changes(tables_dir)
+
+    def settle(entries):
+        best = {}
+        for order, i, op, vals in entries:
+            if i not in best or order > best[i][0]:
+                best[i] = (order, op, vals)
+        return {i: v for i, (o, op, v) in best.items() if op != "delete"}
+
+    ch = [((c["changed_at"], 1, c["sequence"], c["shard"]), c["id"], c["op"], (c["name"], c["gender"], c["time_stamp"])) for c in changes]
+    ex = [((cut, 0, -1, -1), i, "load", v) for i, v in extract.items()]
+    return {
+        "full": extract,
+        "full_cdc": settle(ex + ch),
+        "cdc": settle([c for c in ch if c[2] != "load"]),
+    }

@@ -105,3 +105,37 @@ def test_distinct_keys_estimate_within_five_percent(spark, tables):
     assert set(got) == set(exact)
     for k, v in got.items():
         assert abs(v - len(exact[k])) <= 0.05 * len(exact[k])
+
+
+def test_per_table_fanout(spark, tables):
+    import json
+
+    got = {(r.schema_name, r.table_name, r.record_key): json.loads(r.data) for r in change_log.per_table_cdc_fanout(spark, tables).collect()}
+    assert got == brute.fanout(tables)
+
+
+def test_write_verification(spark, tables):
+    got = {r.id: r.status for r in change_log.write_verification(spark, tables).collect()}
+    assert got == brute.write_verification(tables)
+    counts = change_log.reconciliation_counts(spark, tables).first()
+    assert (counts.missing, counts.extra, counts.different) == tuple(
+        sum(1 for s in got.values() if s == k) for k in ("missing", "extra", "different")
+    )
+
+
+def test_evolve_nested(spark, tables):
+    def row(r):
+        phones = None if r.phones is None else [None if p is None else tuple(p) for p in r.phones]
+        prefs = None if r.prefs is None else {k: None if v is None else tuple(v) for k, v in r.prefs.items()}
+        return (r.sequence, r.shard, r.id, None if r.address is None else tuple(r.address), phones, prefs)
+
+    got = sorted((row(r) for r in change_log.evolve_nested(spark, tables).collect()), key=repr)
+    assert got == brute.nested(tables)
+
+
+def test_full_load_then_cdc_exact(spark, tables):
+    want = brute.replication_modes(tables)
+    got = {}
+    for r in change_log.full_load_then_cdc(spark, tables).collect():
+        got.setdefault(r.mode, {})[r.id] = (r.name, r.gender, r.time_stamp)
+    assert got == want

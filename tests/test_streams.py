@@ -129,3 +129,18 @@ def test_start_position_kept_across_restarts(spark, source, tmp_path):
                                   source.column("arrival_ts").to_pylist()) if a > start
     )
     assert got == want
+
+
+def test_compaction_keeps_stream_results(spark, source, sf001, tmp_path):
+    from tidemark.sources.records import read_records_stream
+    from tidemark.streaming import jobs as J
+
+    landing = tmp_path / "landing"
+    write_files(landing, chunks(source, 4, seed=5))
+    root = str(tmp_path / "job")
+    table = streams.change_log_table(spark, root)
+    records = read_records_stream(spark, str(landing), "*.parquet", max_files_per_trigger=1)
+    J.wait_all(J.apply_change_log_stream(records, table, f"{root}/quarantine", f"{root}/ckpt", compact_every=2))
+    assert table.snapshots()
+    got = {r.id: (r.name, r.gender, r.time_stamp, r.changed_at.replace(tzinfo=timezone.utc)) for r in table.read().collect()}
+    assert got == brute.cdc_apply(sf001)
