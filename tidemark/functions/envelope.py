@@ -59,23 +59,34 @@ def envelope_schema(data_type: T.DataType = PERSON_DATA_SCHEMA) -> T.StructType:
     return T.StructType([T.StructField("data", data_type), T.StructField("metadata", METADATA_SCHEMA)])
 
 
+CORRUPT = "__corrupt"
+
+
 def parse_envelopes(df: DataFrame, text_col: str = "payload", data_type: T.DataType = PERSON_DATA_SCHEMA) -> DataFrame:
     """Add ``parsed`` (payload is a JSON object), ``data`` and ``metadata``.
 
     The JSON is parsed once: ``inline(array(struct(...)))`` yields a generator
     node, so later filters on the parsed fields cannot be pushed below it and
-    re-evaluate ``from_json``. Non-objects give null ``data`` and ``metadata``.
+    re-evaluate ``from_json``. Spark flags malformed text, non-objects and
+    type errors alike as corrupt; only those few flagged rows are re-checked
+    with ``json_object_keys`` to tell a real object (whose bad fields read as
+    null) from text that is not one. Non-objects give null ``data`` and
+    ``metadata``.
     """
     text = F.col(text_col)
-    once = F.struct(is_json_object(text).alias("parsed"), F.from_json(text, envelope_schema(data_type)).alias("__env"))
+    schema = envelope_schema(data_type).add(T.StructField(CORRUPT, T.StringType()))
+    env = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
+    once = F.struct(env.alias("__env"))
     out = df.select("*", F.inline(F.array(once)))
+    e = F.col("__env")
+    parsed = F.when(e.isNull(), F.lit(False)).when(e[CORRUPT].isNull(), F.lit(True)).otherwise(is_json_object(text))
+    out = out.select(*[F.col(f"`{c}`") for c in df.columns], e["data"].alias("__d"), e["metadata"].alias("__m"), parsed.alias("parsed"))
     return out.select(
         *[F.col(f"`{c}`") for c in df.columns],
         "parsed",
-        F.when(F.col("parsed"), F.col("__env")["data"]).alias("data"),
-        F.when(F.col("parsed"), F.col("__env")["metadata"]).alias("metadata"),
+        F.when(F.col("parsed"), F.col("__d")).alias("data"),
+        F.when(F.col("parsed"), F.col("__m")).alias("metadata"),
     )
-    return out
 
 
 def metadata_columns() -> list[Column]:

@@ -33,7 +33,9 @@ def parsed_records(
     keep: Sequence[str] = RECORD_COLUMNS,
 ) -> DataFrame:
     """Decode and parse every record; adds ``payload``, ``parsed``, ``data``, ``metadata``."""
-    decoded = records.select(*keep, decode_payload(F.col("data")).alias("payload"))
+    from tidemark.sources.tables import spread
+
+    decoded = spread(records.select(*keep, "data")).select(*keep, decode_payload(F.col("data")).alias("payload"))
     return parse_envelopes(decoded, "payload", data_type)
 
 

@@ -137,9 +137,36 @@ def per_table_cdc_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 APPLY_COLUMNS = ("id", "name", "gender", "time_stamp", "changed_at", "sequence", "shard", "action")
 
 
+def classify_and_store(records: DataFrame, out: str, schema_name: str = "public", table_name: str = "person") -> None:
+    """Classify records once and store them as ``outcome=applied`` and ``outcome=ignored``.
+
+    Applicable changes keep their change columns; ignored records keep their
+    payload and the reason. One write, one parse: both outcomes come from the
+    same pass and land as two folders of one dataset.
+    """
+    from tidemark.operators.changelog import change_columns
+
+    classified = classify_changes(parsed_records(records), schema_name, table_name)
+    relevant = classified.filter(F.col("reason").isNull() | (F.col("reason") != "other_table"))
+    applied = F.col("reason").isNull()
+    relevant.select(
+        *RECORD_COLUMNS,
+        *change_columns(("id", "name", "gender", "time_stamp")),
+        "reason",
+        F.when(~applied, F.col("payload")).alias("payload"),
+        F.when(applied, F.lit("applied")).otherwise(F.lit("ignored")).alias("outcome"),
+    ).write.partitionBy("outcome").parquet(out)
+
+
 def cdc_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each live person's current row after the whole change log."""
-    changes = person_changes(load(spark, tables_dir, "change_records")).select(*APPLY_COLUMNS)
+    """Each live person's current row after the whole change log.
+
+    Records that cannot be applied are kept apart, with their reason, in the
+    ``outcome=ignored`` folder of the job's classified output.
+    """
+    out = new_work_dir(spark, "person-log")
+    classify_and_store(load(spark, tables_dir, "change_records"), out)
+    changes = spark.read.parquet(f"{out}/outcome=applied").select(*APPLY_COLUMNS)
     live = apply_changes(changes, "id", change_order())
     return live.select("id", "name", "gender", "time_stamp", "changed_at")
 

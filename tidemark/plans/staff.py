@@ -252,7 +252,10 @@ def keyed_initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_batch_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every batch applied in commit order, the table written and checked after each commit."""
     root = new_work_dir(spark, "staff-commits")
-    final, _report = write_log(spark, staff_batches(spark, tables_dir), root, KEY, STAFF_SCHEMA, "tidemark.staff_commits")
+    final, report = write_log(spark, staff_batches(spark, tables_dir), root, KEY, STAFF_SCHEMA, "tidemark.staff_commits")
+    spark.createDataFrame(report.rejected, "batch_id bigint, commit_time string, action string").write.parquet(
+        f"{root}/rejected_batches"
+    )
     return final.select(*OUT)
 
 
