@@ -38,3 +38,15 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def wall_clock_as_utc(ts_ntz: Column) -> Column:
     """Read a TIMESTAMP_NTZ wall-clock value as a UTC instant."""
     return F.try_to_timestamp(F.concat(F.date_format(ts_ntz, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z")))
+
+
+def commit_day(stamp: Column) -> Column:
+    """The 'yyyyMMdd' day of a 'yyyyMMddHHmmssSSS' commit stamp."""
+    return F.substring(stamp, 1, 8)
+
+
+def day_stamp(day: str) -> str:
+    """'yyyy-MM-dd' to 'yyyyMMdd', after checking that it is a real date."""
+    import datetime as dt
+
+    return dt.datetime.strptime(day, "%Y-%m-%d").strftime("%Y%m%d")

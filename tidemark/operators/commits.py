@@ -230,6 +230,3 @@ def commit_list(batches: DataFrame, actions: Sequence[str] = KEYED_ACTIONS, key:
     """Applied commits (one row each): ``commit_time`` and ``action``."""
     return accepted_commits(batches, actions, key).select("commit_time", "action")
 
-
-def values_struct(value_cols: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in value_cols])

@@ -7,8 +7,6 @@ Its history is derived from the batch log once and stored as a
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +16,8 @@ from tidemark.operators import history as H
 from tidemark.operators.evolution import alter
 from tidemark.operators.quality import duplicate_key_flag
 from tidemark.session import new_work_dir
+from tidemark.functions.timefmt import day_stamp
+from tidemark.sources.catalog import register_path, sql_over_snapshot
 from tidemark.sources.commit_writer import write_log
 from tidemark.sources.tables import load
 from tidemark.sources.versioned import VersionedTable
@@ -242,10 +242,7 @@ def keyed_initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'staff-load')}/table"
     rows.write.mode("overwrite").parquet(path)
     name = "tidemark.staff"
-    spark.sql("CREATE DATABASE IF NOT EXISTS tidemark")
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    register_path(spark, path, name)
     return spark.table(name).select(*OUT)
 
 
@@ -264,10 +261,9 @@ def commit_day_rows(spark: SparkSession, tables_dir: str, day: str = COMMIT_DAY)
 
     The day is validated, then passed to SQL as a bound parameter.
     """
-    stamp = dt.datetime.strptime(day, "%Y-%m-%d").strftime("%Y%m%d")
     current = C.final_table(staff_batches(spark, tables_dir), VALUES)
-    return spark.sql(
-        "SELECT * FROM {t} WHERE startswith(_commit_time, :day)", args={"day": stamp}, t=current
+    return sql_over_snapshot(
+        spark, current, "SELECT * FROM {snapshot} WHERE startswith(_commit_time, :day)", {"day": day_stamp(day)}
     ).select(*OUT)
 
 

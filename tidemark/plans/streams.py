@@ -19,7 +19,8 @@ from tidemark.operators.changelog import meta, parsed_records
 from tidemark.operators.merge import latest_per_key
 from tidemark.session import new_work_dir
 from tidemark.sources.change_table import ChangeTable
-from tidemark.sources.records import read_records_stream
+from tidemark.functions.envelope import decode_payload
+from tidemark.sources.records import RECORD_SCHEMA, read_records_stream
 from tidemark.streaming import jobs as J
 
 RECORDS_FILE = "change_records.parquet"
@@ -118,26 +119,18 @@ def replay_archive(archive: DataFrame) -> DataFrame:
 def archive_replay_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the records as text first, then rebuild the keyed table from the archive alone."""
     root = new_work_dir(spark, "archive-replay")
-    records = spark.read.schema(J_RECORD_SCHEMA()).parquet(f"{tables_dir.rstrip('/')}/{RECORDS_FILE}")
-    from tidemark.functions.envelope import decode_payload
-
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/{RECORDS_FILE}")
     records.select(decode_payload(F.col("data")).alias("record")).write.json(f"{root}/archive")
     return replay_archive(spark.read.schema("record string").json(f"{root}/archive"))
 
 
-def J_RECORD_SCHEMA():
-    from tidemark.sources.records import RECORD_SCHEMA
-
-    return RECORD_SCHEMA
-
-
 def drop_redelivered_records(
     spark: SparkSession, tables_dir: str, root: str | None = None, glob: str = RECORDS_FILE, max_files: int | None = None
 ) -> DataFrame:
     """Each (shard, sequence) record once, however often the stream delivered it."""
     root = root or new_work_dir(spark, "dedupe")
     J.wait_all(J.drop_redelivered(_records(spark, tables_dir, glob, max_files), f"{root}/records", f"{root}/_checkpoints/dedupe"))
-    return spark.read.schema(J_RECORD_SCHEMA()).parquet(f"{root}/records")
+    return spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/records")
 
 
 def stream_from_latest(

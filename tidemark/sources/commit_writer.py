@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.commits import COMMIT, batch_log, carried, precombine
 from tidemark.operators.merge import delete_keys, insert_new, upsert
+from tidemark.sources.catalog import register_path
 
 
 @dataclass
@@ -66,17 +67,12 @@ class CommitWriter:
     def _register(self, path: str) -> None:
         if self.catalog_name is None:
             return
-        db = self.catalog_name.split(".")[0] if "." in self.catalog_name else None
-        if db:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        if self.spark.catalog.tableExists(self.catalog_name):
-            self.spark.sql(f"DROP TABLE {self.catalog_name}")
-        self.spark.catalog.createTable(self.catalog_name, path=path, source="parquet", schema=self.schema)
+        register_path(self.spark, path, self.catalog_name, self.schema)
 
     def apply_log(self, batches: DataFrame, order_col: str = "age") -> CommitReport:
         """Apply every batch of ``batches`` in commit order; rejected batches are reported."""
         report = CommitReport()
-        log = batch_log(batches, self.key).orderBy("commit_time", "batch_id").collect()
+        log = batch_log(batches, self.key, key_checks=False).orderBy("commit_time", "batch_id").collect()
         rows = carried(batches, self.value_cols)
         for b in log:
             if b.rejected:
@@ -108,6 +104,3 @@ def write_log(spark: SparkSession, batches: DataFrame, root: str, key: str, valu
     report = writer.apply_log(batches, order_col)
     return writer.current(), report
 
-
-def column_names(values: T.StructType) -> Sequence[str]:
-    return values.fieldNames()

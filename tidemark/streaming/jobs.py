@@ -10,7 +10,6 @@ so a stop and restart from the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -244,8 +243,3 @@ def evolving_stream(
     writer = changes.writeStream.foreachBatch(foreach_nonempty(write)).option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start()
 
-
-def sleep_until(deadline: float) -> None:
-    remaining = deadline - time.monotonic()
-    if remaining > 0:
-        time.sleep(remaining)
