@@ -144,3 +144,60 @@ def test_compaction_keeps_stream_results(spark, source, sf001, tmp_path):
     assert table.snapshots()
     got = {r.id: (r.name, r.gender, r.time_stamp, r.changed_at.replace(tzinfo=timezone.utc)) for r in table.read().collect()}
     assert got == brute.cdc_apply(sf001)
+
+
+def kept_count(source):
+    n = 0
+    for b in source.column("data").to_pylist():
+        _, j = brute.parse(b)
+        d = brute.obj((j or {}).get("data")) or {}
+        vals = (brute.int32(d.get("id")), brute.text_of(d.get("name")), brute.text_of(d.get("gender")), brute.text_of(d.get("time_stamp")))
+        n += all(v is not None for v in vals)
+    return n
+
+
+def test_console_tap_shows_every_kept_row(spark, source, sf001):
+    rows = streams.stream_console_tap(spark, sf001, seconds=10.0).collect()
+    assert len(rows) == kept_count(source)
+    longest = max(len(r.name) for r in rows)
+    assert longest == max(len(n) for n in (brute.text_of((brute.obj((brute.parse(b)[1] or {}).get("data")) or {}).get("name")) for b in source.column("data").to_pylist()) if n)
+
+
+def test_batch_counts_cover_every_row(spark, source, tmp_path):
+    landing = tmp_path / "landing"
+    write_files(landing, chunks(source, 3))
+    from tidemark.sources.records import read_records_stream
+    from tidemark.streaming import jobs as J
+
+    out = str(tmp_path / "counts")
+    J.wait_all(J.count_batches(read_records_stream(spark, str(landing), "*.parquet", max_files_per_trigger=1), out, str(tmp_path / "ck")))
+    counts = spark.read.parquet(out).select("batch_id", "rows").collect()
+    assert len(counts) == 3 and sum(r.rows for r in counts) == source.num_rows
+
+
+def test_window_counts_include_late_records(spark, source, sf001, tmp_path):
+    from collections import Counter
+    from datetime import timedelta
+
+    want = Counter()
+    for r, text, j, m, d in brute.distinct_rows(sf001):
+        if not m or m.get("schema-name") != "public" or m.get("table-name") != "person" or m.get("record-type") != "data":
+            continue
+        ts, op = brute.instant(m.get("timestamp")), brute.norm_op(m.get("operation"))
+        if ts is None or op not in brute.OPS:
+            continue
+        start = ts.replace(minute=ts.minute - ts.minute % 10, second=0, microsecond=0)
+        want[(start, op)] += 1
+    got = {(r.window_start.replace(tzinfo=timezone.utc), r.operation): r.changes for r in streams.stream_window_agg(spark, sf001).collect()}
+    assert got == dict(want)
+    assert all((r.window_end - r.window_start) == timedelta(minutes=10) for r in streams.stream_window_agg(spark, sf001).collect())
+
+
+def test_evolving_stream_adds_new_fields(spark, sf001):
+    out = streams.evolve_stream(spark, sf001)
+    cols = set(out.columns)
+    assert {"id", "name", "gender", "time_stamp"} <= cols
+    extra = cols - {"id", "name", "gender", "time_stamp", "operation", "changed_at"}
+    assert {"email", "address", "phones", "prefs"} <= extra
+    ids = [r.id for r in out.collect()]
+    assert len(ids) == len(set(ids))
