@@ -435,3 +435,18 @@ def replication_modes(tables_dir):
         "full_cdc": settle(ex + ch),
         "cdc": settle([c for c in ch if c[2] != "load"]),
     }
+
+
+def kept_rows_table(tables_dir):
+    """The live job: rows with all four person fields, greatest by the upsert order per id."""
+    best = {}
+    for r, text, j, m, d in parsed_all(tables_dir):
+        d, m = d or {}, m or {}
+        vals = (int32(d.get("id")), text_of(d.get("name")), text_of(d.get("gender")), text_of(d.get("time_stamp")))
+        if any(v is None for v in vals):
+            continue
+        op, mts = text_of(m.get("operation")), text_of(m.get("timestamp"))
+        key = tuple((v is not None, v or "") for v in (vals[3], mts, op, vals[1], vals[2]))
+        if vals[0] not in best or key > best[vals[0]][0]:
+            best[vals[0]] = (key, (vals[0], vals[1], vals[2], vals[3], op))
+    return sorted(v for _, v in best.values())

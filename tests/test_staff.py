@@ -161,3 +161,25 @@ def test_commit_day_rows(spark, tables):
 def test_commit_day_rejects_bad_day(spark, tables):
     with pytest.raises(ValueError):
         staff.commit_day_rows(spark, tables, day="2025-13-40' OR 1=1")
+
+
+def test_alter_columns(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    loaded = {r.id: r for r in staff.keyed_initial_load(spark, tables).collect()}
+    out = staff.evolve_alter_columns(spark, tables)
+    assert out.columns == ["id", "full_name", "age", "salary", "_commit_time"]
+    assert dict(out.dtypes)["age"] == "bigint"
+    got = {r.id: (r.full_name, r.age, r.salary, r._commit_time) for r in out.collect()}
+    assert got == {i: (r.name, r.age, r.salary, staff.ALTER_COMMIT) for i, r in loaded.items()}
+
+
+def test_alter_refuses_narrowing_and_key_changes(spark):
+    from pyspark.sql import types as T
+
+    from tidemark.operators.evolution import alter
+
+    df = spark.createDataFrame([("1", 5, 2.0)], "id string, age bigint, salary double")
+    with pytest.raises(ValueError):
+        alter(df, ["id"], widen={"age": T.IntegerType()})
+    with pytest.raises(ValueError):
+        alter(df, ["id"], rename={"id": "key"})

@@ -201,3 +201,11 @@ def test_evolving_stream_adds_new_fields(spark, sf001):
     assert {"email", "address", "phones", "prefs"} <= extra
     ids = [r.id for r in out.collect()]
     assert len(ids) == len(set(ids))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_job_matches_brute_force(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    got = sorted(tuple(r) for r in streams.stream_to_keyed_table(spark, tables).collect())
+    assert got == brute.kept_rows_table(tables)
+    assert sorted(tuple(r) for r in streams.archive_replay_to_table(spark, tables).collect()) == got
