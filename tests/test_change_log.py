@@ -37,3 +37,11 @@ def test_scd2_history_matches_brute_force(spark, tables):
 def test_stale_changes_match_brute_force(spark, tables):
     got = sorted((r.shard, r.sequence) for r in change_log.ignored_stale_changes(spark, tables).collect())
     assert got == brute.stale(tables)
+
+
+def test_bucket_width_does_not_change_ordered_scans(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    for job in (change_log.person_scd2_history, change_log.ignored_stale_changes):
+        fine = sorted((tuple(r) for r in job(spark, tables, bucket_seconds=1).collect()), key=repr)
+        coarse = sorted((tuple(r) for r in job(spark, tables, bucket_seconds=86_400 * 30).collect()), key=repr)
+        assert fine == coarse

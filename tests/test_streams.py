@@ -209,3 +209,18 @@ def test_live_job_matches_brute_force(spark, data_root, folder):
     got = sorted(tuple(r) for r in streams.stream_to_keyed_table(spark, tables).collect())
     assert got == brute.kept_rows_table(tables)
     assert sorted(tuple(r) for r in streams.archive_replay_to_table(spark, tables).collect()) == got
+
+
+def test_bounded_dedupe_state_drops_the_same_repeats(spark, source, tmp_path):
+    from tidemark.sources.records import read_records_stream
+    from tidemark.streaming import jobs as J
+
+    parts = chunks(source, 3, seed=2)
+    landing = tmp_path / "landing"
+    write_files(landing, parts + [parts[1].slice(0, 30)])
+    out = str(tmp_path / "out")
+    stream = read_records_stream(spark, str(landing), "*.parquet", max_files_per_trigger=1)
+    J.wait_all(J.drop_redelivered(stream, out, str(tmp_path / "ck"), retention="3650 days"))
+    rows = spark.read.parquet(out).collect()
+    pairs = set(zip(source.column("shard").to_pylist(), source.column("sequence").to_pylist()))
+    assert sorted((r.shard, r.sequence) for r in rows) == sorted(pairs)

@@ -189,7 +189,12 @@ def _distinct_person_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return person_changes(records)
 
 
-def person_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Width of the time buckets that split one key's ordered scan across tasks.
+# A key holding a third of 100 TB over two weeks spreads to ~20,000 buckets.
+BUCKET_SECONDS = 60
+
+
+def person_scd2_history(spark: SparkSession, tables_dir: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Dated version history of the person table (type-2 slowly changing dimension).
 
     Byte-identical payloads of one id count once (the lowest sequence is kept).
@@ -198,7 +203,7 @@ def person_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes = _distinct_person_changes(spark, tables_dir)
     once = latest_per_key(changes, ["id", "payload"], [F.col("sequence"), F.col("shard")], mode="min")
     ordered = next_in_key_order(
-        once, ["id"], ["changed_at", "sequence", "shard"], utc_floor(F.col("changed_at"), 3600), carry=[], out="next"
+        once, ["id"], ["changed_at", "sequence", "shard"], utc_floor(F.col("changed_at"), bucket_seconds), carry=[], out="next"
     )
     return ordered.filter(F.col("action") != "delete").select(
         "id",
@@ -211,12 +216,12 @@ def person_scd2_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ignored_stale_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ignored_stale_changes(spark: SparkSession, tables_dir: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Changes that arrived after a newer change of the same id had arrived."""
     changes = _distinct_person_changes(spark, tables_dir)
     order = F.struct("changed_at", "sequence")
     scanned = max_before_in_key_order(
-        changes, ["id"], ["arrival_ts", "sequence"], utc_floor(F.col("arrival_ts"), 3600), order, out="newest_before"
+        changes, ["id"], ["arrival_ts", "sequence"], utc_floor(F.col("arrival_ts"), bucket_seconds), order, out="newest_before"
     )
     return scanned.filter(F.col("newest_before") > order).select(
         "sequence", "shard", "id", "operation", "changed_at", "arrival_ts"

@@ -145,14 +145,20 @@ def tap(rows: DataFrame, name: str, seconds: float, sink: str = "memory") -> Str
     return query
 
 
-def drop_redelivered(records: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+def drop_redelivered(
+    records: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None, retention: str | None = None
+) -> StreamingQuery:
     """Append each record once per (shard, sequence), however late a repeat arrives.
 
-    Deduplication state is kept for every seen record; bound it with a
-    watermark on ``arrival_ts`` where redeliveries are known to fall within a
-    retention period.
+    Without ``retention`` deduplication state is kept for every seen record.
+    With it (for example ``"24 hours"``, the stream's retention) state is
+    bounded by a watermark on ``arrival_ts``: redelivered copies carry their
+    original arrival time, so they fall within the retention of the first copy.
     """
-    out = records.dropDuplicates(["shard", "sequence"])
+    if retention is None:
+        out = records.dropDuplicates(["shard", "sequence"])
+    else:
+        out = records.withWatermark("arrival_ts", retention).dropDuplicatesWithinWatermark(["shard", "sequence"])
     writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start(path)
 
