@@ -139,3 +139,20 @@ def test_full_load_then_cdc_exact(spark, tables):
     for r in change_log.full_load_then_cdc(spark, tables).collect():
         got.setdefault(r.mode, {})[r.id] = (r.name, r.gender, r.time_stamp)
     assert got == want
+
+
+def test_revived_deletes(spark, tables):
+    changes = brute.person_changes(tables, dedupe=True)
+    per = {}
+    for c in changes:
+        per.setdefault(c["id"], []).append(c)
+    want = {}
+    for i, cs in per.items():
+        d = max(cs, key=lambda c: (c["changed_at"], c["sequence"], c["shard"]))
+        if d["op"] != "delete":
+            continue
+        late = [c for c in cs if c["op"] != "delete" and c["arrival_ts"] > d["arrival_ts"]]
+        if late:
+            want[i] = (d["changed_at"], len(late), max(c["arrival_ts"] for c in late))
+    got = {r.id: (utc(r.deleted_at), r.late_updates, utc(r.last_late_arrival)) for r in change_log.revived_deletes(spark, tables).collect()}
+    assert got == want

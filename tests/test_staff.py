@@ -183,3 +183,14 @@ def test_alter_refuses_narrowing_and_key_changes(spark):
         alter(df, ["id"], widen={"age": T.IntegerType()})
     with pytest.raises(ValueError):
         alter(df, ["id"], rename={"id": "key"})
+
+
+def test_key_lifecycle(spark, tables, replay):
+    hist, _ = replay
+    want = {}
+    for i, c, d, v in sorted(hist, key=lambda h: h[1]):
+        w = want.setdefault(i, [0, 0, c, c, True])
+        w[0 if not d else 1] += 1
+        w[3], w[4] = c, not d
+    got = {r.id: [r.versions, r.removals, r.first_commit, r.last_commit, r.live] for r in staff.staff_key_lifecycle(spark, tables).collect()}
+    assert got == want

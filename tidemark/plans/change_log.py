@@ -366,3 +366,28 @@ def reconciliation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.operators.quality import reconcile_counts
 
     return reconcile_counts(write_verification(spark, tables_dir))
+
+
+def revived_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Person ids whose deciding change is a delete but that later received older updates.
+
+    An apply in arrival order would bring such an id back to life; the
+    change-order apply keeps it deleted. Per id: the deciding delete, how many
+    non-delete changes with an earlier change time arrived after it, and the
+    last such arrival. The deciding change is found by partial aggregation and
+    joined back on the id, so a hot id is split by adaptive skew handling.
+    """
+    changes = _distinct_person_changes(spark, tables_dir).select(
+        "id", "action", "changed_at", "sequence", "shard", "arrival_ts"
+    )
+    deciding = latest_per_key(changes, "id", change_order()).filter(F.col("action") == "delete").select(
+        "id",
+        F.col("changed_at").alias("deleted_at"),
+        F.col("arrival_ts").alias("delete_arrival"),
+    )
+    late = changes.join(deciding, "id").filter(
+        (F.col("action") != "delete") & (F.col("arrival_ts") > F.col("delete_arrival"))
+    )
+    return late.groupBy("id", "deleted_at").agg(
+        F.count(F.lit(1)).alias("late_updates"), F.max("arrival_ts").alias("last_late_arrival")
+    )

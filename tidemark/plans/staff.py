@@ -321,3 +321,17 @@ repeated AS (SELECT id FROM all_rows WHERE id IS NOT NULL GROUP BY id HAVING cou
 SELECT a.*, a.id IS NOT NULL AND a.id IN (SELECT id FROM repeated) AS duplicate_key FROM all_rows a
 """
 )
+
+
+def staff_key_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per staff key: versions written, removals, first and last commit, and whether it is live now."""
+    table = stored_table(spark, tables_dir, "staff-lifecycle")
+    h = table.history()
+    last = F.max(F.struct(C.COMMIT, "deleted"))
+    return h.groupBy(KEY).agg(
+        F.count_if(~F.col("deleted")).alias("versions"),
+        F.count_if(F.col("deleted")).alias("removals"),
+        F.min(C.COMMIT).alias("first_commit"),
+        F.max(C.COMMIT).alias("last_commit"),
+        (~last["deleted"]).alias("live"),
+    )
