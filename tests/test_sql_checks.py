@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same tables."""
+"""Jobs compared with SQL stating their expected result, run by DuckDB over the same tables."""
 
 import datetime as dt
 import decimal
@@ -55,7 +55,7 @@ def duck(tables):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, tables, duck, name, job, sql):
+def test_job_matches_expected_sql(spark, tables, duck, name, job, sql):
     got = job(spark, tables).collect()
     want = duck.execute(sql).fetchall()
     assert Counter(tuple(norm(v) for v in r) for r in got) == Counter(tuple(norm(v) for v in r) for r in want)

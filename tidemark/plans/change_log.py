@@ -352,7 +352,7 @@ def drop_repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first.select(F.col("f.sequence"), F.col("f.shard"), "partition_key", F.col("f.arrival_ts"), "data")
 
 
-# Reference SQL (DuckDB dialect).
+# SQL stating the expected result (DuckDB dialect).
 FIRST_ARRIVAL_PER_PAYLOAD_SQL = """
 SELECT sequence, shard, partition_key, arrival_ts, data FROM (
   SELECT *, row_number() OVER (PARTITION BY partition_key, data ORDER BY arrival_ts, shard, sequence) AS rn

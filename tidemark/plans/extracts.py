@@ -67,6 +67,6 @@ def preview_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(load(spark, tables_dir, "person_extract"), 10, ["id"])
 
 
-# Reference SQL (DuckDB dialect).
+# SQL stating the expected result (DuckDB dialect).
 PERSON_PREVIEW_SQL = "SELECT id, name, gender, time_stamp, extracted_at FROM person_extract ORDER BY id LIMIT 10"
 PERSON_EXTRACT_SQL = "SELECT id, name, gender, time_stamp, extracted_at FROM person_extract"

@@ -32,7 +32,7 @@ def orders_latest_per_customer(spark: SparkSession, tables_dir: str) -> DataFram
     return kept.select("o_custkey", "o_orderkey", "o_orderdate", "o_totalprice")
 
 
-# Reference SQL (DuckDB dialect).
+# SQL stating the expected result (DuckDB dialect).
 LATEST_ORDER_PER_CUSTOMER_SQL = """
 SELECT o_custkey, o_orderkey, o_orderdate, o_totalprice FROM (
   SELECT *, row_number() OVER (PARTITION BY o_custkey

@@ -271,7 +271,7 @@ def _carried_sql(col: str) -> str:
     return f"CASE WHEN list_contains(string_split(batch_columns, ','), '{col}') THEN {col} END AS {col}"
 
 
-# Reference SQL (DuckDB dialect) for the jobs whose result a single query can state.
+# SQL stating the expected result (DuckDB dialect), for the jobs a single query can describe.
 PRECOMBINE_LATEST_SQL = """
 SELECT batch_id, id, row_no, name, age FROM (
   SELECT batch_id, id, row_no, name, age,

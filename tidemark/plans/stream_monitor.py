@@ -119,7 +119,7 @@ def stream_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("known", known)
 
 
-# Reference SQL (DuckDB dialect).
+# SQL stating the expected result (DuckDB dialect).
 SHARD_THROUGHPUT_SQL = """
 WITH r AS (SELECT DISTINCT ON (shard, sequence) shard, sequence, arrival_ts, data FROM change_records)
 SELECT shard, date_trunc('second', arrival_ts) AS window_start, count(*) AS records,
