@@ -22,8 +22,12 @@ CASES = [
     ("shard_throughput", stream_monitor.shard_throughput, stream_monitor.SHARD_THROUGHPUT_SQL),
     ("hot_key_report", stream_monitor.hot_key_report, stream_monitor.HOT_KEYS_SQL),
     ("drop_repeated_payloads", change_log.drop_repeated_payloads, change_log.FIRST_ARRIVAL_PER_PAYLOAD_SQL),
+    ("keyed_insert_only", staff.keyed_insert_only, staff.INSERT_ONLY_SQL),
+    ("keyed_upsert_event_order", staff.keyed_upsert_event_order, staff.EVENT_ORDER_SQL),
+    ("extract_lists_to_csv", extracts.extract_lists_to_csv, extracts.QUESTION_LISTS_SQL),
+    ("conversations_list_csv", extracts.conversations_list_csv, extracts.CONVERSATION_TRANSCRIPTS_SQL),
 ]
-TABLES = ("staff_batches", "orders", "lineitem", "person_extract", "change_records")
+TABLES = ("staff_batches", "orders", "lineitem", "person_extract", "change_records", "question_sets", "conversations")
 
 
 def norm(v):

@@ -70,3 +70,17 @@ def preview_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # SQL stating the expected result (DuckDB dialect).
 PERSON_PREVIEW_SQL = "SELECT id, name, gender, time_stamp, extracted_at FROM person_extract ORDER BY id LIMIT 10"
 PERSON_EXTRACT_SQL = "SELECT id, name, gender, time_stamp, extracted_at FROM person_extract"
+
+QUESTION_LISTS_SQL = """
+SELECT id, title,
+       CASE WHEN questions IS NULL THEN NULL
+            ELSE array_to_string(list_filter(questions, lambda q: q IS NOT NULL), ',') END AS questions_text,
+       updated_at
+FROM question_sets
+"""
+
+CONVERSATION_TRANSCRIPTS_SQL = """
+SELECT conv_id, count(*) AS turns,
+       coalesce(string_agg(text, ',' ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST), '') AS transcript
+FROM conversations GROUP BY conv_id
+"""

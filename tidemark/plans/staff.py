@@ -335,3 +335,34 @@ def staff_key_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(C.COMMIT).alias("last_commit"),
         (~last["deleted"]).alias("live"),
     )
+
+_APPLIED_SQL = """
+WITH log AS (
+  SELECT batch_id, min(commit_time) AS commit_time, min(action) AS action,
+         count(*) FILTER (WHERE id IS NULL) AS nulls
+  FROM staff_batches GROUP BY batch_id),
+applied AS (SELECT * FROM log WHERE nulls = 0 AND action IN ({actions})),
+last_load AS (SELECT coalesce(max(commit_time), '') AS t FROM applied WHERE action = 'load'),
+carried AS (SELECT batch_id, row_no, id, {carried} FROM staff_batches),
+rows AS (
+  SELECT c.*, a.commit_time, a.action FROM carried c JOIN applied a USING (batch_id)
+  WHERE a.commit_time >= (SELECT t FROM last_load)),
+pre AS (
+  SELECT *, row_number() OVER (PARTITION BY commit_time, id ORDER BY age DESC NULLS LAST, row_no DESC) AS rn
+  FROM rows)
+"""
+
+INSERT_ONLY_SQL = _APPLIED_SQL.format(actions="'load', 'insert'", carried=_CARRIED) + """
+SELECT id, name, age, salary, pincode, commit_time AS _commit_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY commit_time) AS first_write FROM pre WHERE rn = 1)
+WHERE first_write = 1
+"""
+
+EVENT_ORDER_SQL = _APPLIED_SQL.format(actions="'load', 'upsert', 'delete'", carried=_CARRIED) + """,
+last_delete AS (SELECT id, max(commit_time) AS t FROM rows WHERE action = 'delete' GROUP BY id)
+SELECT id, name, age, salary, pincode, commit_time AS _commit_time FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY p.id ORDER BY p.age DESC NULLS LAST, p.commit_time DESC) AS best
+  FROM pre p LEFT JOIN last_delete d USING (id)
+  WHERE p.rn = 1 AND p.action <> 'delete' AND (d.t IS NULL OR p.commit_time > d.t))
+WHERE best = 1
+"""
