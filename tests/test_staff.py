@@ -194,3 +194,21 @@ def test_key_lifecycle(spark, tables, replay):
         w[3], w[4] = c, not d
     got = {r.id: [r.versions, r.removals, r.first_commit, r.last_commit, r.live] for r in staff.staff_key_lifecycle(spark, tables).collect()}
     assert got == want
+
+
+def test_commit_writer_resumes_after_a_stop(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.commit_writer import CommitWriter
+
+    tables = f"{data_root}/sf0.01"
+    batches = spark.read.parquet(f"{tables}/staff_batches.parquet")
+    commits = sorted({r.commit_time for r in batches.select("commit_time").distinct().collect()})
+    root = str(tmp_path / "table")
+    first = CommitWriter(spark, root, "id", staff.STAFF_SCHEMA)
+    first.apply_log(batches.filter(F.col("commit_time") <= commits[len(commits) // 2]))
+    second = CommitWriter(spark, root, "id", staff.STAFF_SCHEMA)
+    report = second.apply_log(batches)
+    got = sorted(((r.id, tuple(r[c] for c in B.VALUES), r._commit_time) for r in second.current().collect()), key=repr)
+    assert got == B.full_replay(tables)
+    assert report.applied == sorted(report.applied)

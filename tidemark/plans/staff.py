@@ -126,8 +126,7 @@ def read_old_version_new_schema(spark: SparkSession, tables_dir: str, upto: str
     tagged = versions.join(carried_sets, C.COMMIT)
     for (cols,) in carried_sets.select("batch_columns").distinct().collect():
         names = [c for c in VALUES if c in cols.split(",")]
-        part = tagged.filter(F.col("batch_columns") == cols).select(KEY, "deleted", *names, C.COMMIT)
-        part.write.mode("append").partitionBy(C.COMMIT).parquet(table.history_path)
+        table.write_history(tagged.filter(F.col("batch_columns") == cols), columns=names)
     return table.read(upto=upto).select(*OUT)
 
 

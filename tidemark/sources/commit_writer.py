@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.commits import COMMIT, batch_log, carried, precombine
 from tidemark.operators.merge import delete_keys, insert_new, upsert
+from tidemark.session import list_dir_names, path_exists
 from tidemark.sources.catalog import register_path
 
 
@@ -69,12 +70,31 @@ class CommitWriter:
             return
         register_path(self.spark, path, self.catalog_name, self.schema)
 
+    def finished_versions(self) -> list[str]:
+        """Commits whose version folder was written completely (it holds ``_SUCCESS``)."""
+        names = list_dir_names(self.spark, f"{self.root}/versions")
+        commits = [n.split("=", 1)[1] for n in names if n.startswith("at=")]
+        return [c for c in commits if path_exists(self.spark, f"{self.version_path(c)}/_SUCCESS")]
+
     def apply_log(self, batches: DataFrame, order_col: str = "age") -> CommitReport:
-        """Apply every batch of ``batches`` in commit order; rejected batches are reported."""
+        """Apply every batch of ``batches`` in commit order; rejected batches are reported.
+
+        A run that stopped part-way resumes after the last completely written
+        version instead of starting again.
+        """
         report = CommitReport()
         log = batch_log(batches, self.key, key_checks=False).orderBy("commit_time", "batch_id").collect()
         rows = carried(batches, self.value_cols)
+        done = self.finished_versions()
+        if done:
+            self.current_path = self.version_path(done[-1])
         for b in log:
+            if done and b.commit_time <= done[-1]:
+                if not b.rejected:
+                    report.applied.append(b.commit_time)
+                else:
+                    report.rejected.append((b.batch_id, b.commit_time, b.action))
+                continue
             if b.rejected:
                 report.rejected.append((b.batch_id, b.commit_time, b.action))
                 continue

@@ -51,10 +51,22 @@ class VersionedTable:
         return f"{self.root}/snapshots"
 
     # -- writing -----------------------------------------------------------
-    def write_history(self, versions: DataFrame) -> None:
-        """Write the versions of many commits at once, one folder per commit."""
-        cols = [f.name for f in self.history_schema.fields]
-        versions.select(*cols).write.mode("append").partitionBy(COMMIT).parquet(self.history_path)
+    def write_history(self, versions: DataFrame, columns: list[str] | None = None) -> None:
+        """Write the versions of many commits at once, one folder per commit.
+
+        Only the commit folders present in ``versions`` are replaced (dynamic
+        partition overwrite), so re-running a write after a failure cannot
+        duplicate versions. ``columns`` limits the stored value columns; reads
+        supply the full schema and fill the others with nulls.
+        """
+        cols = [f.name for f in self.history_schema.fields if columns is None or f.name in (*self.keys, "deleted", COMMIT, *columns)]
+        (
+            versions.select(*cols)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(COMMIT)
+            .parquet(self.history_path)
+        )
 
     def append_commit(self, commit: str, versions: DataFrame) -> None:
         """Write (or re-write) the versions of one commit."""
