@@ -88,17 +88,19 @@ def change_columns(fields: Sequence[str]) -> list[Column]:
     ]
 
 
-def person_changes(records: DataFrame, fields: Sequence[str] = ("id", "name", "gender", "time_stamp")) -> DataFrame:
+def person_changes(
+    records: DataFrame,
+    fields: Sequence[str] = ("id", "name", "gender", "time_stamp"),
+    keep: Sequence[str] = RECORD_COLUMNS,
+) -> DataFrame:
     """Applicable ``public.person`` changes of a record stream.
 
     Columns: sequence, shard, partition_key, arrival_ts, payload, the data
     fields, operation (trimmed, lower-case), action ('upsert'/'delete') and
     changed_at (the metadata change time).
     """
-    classified = classify_changes(parsed_records(records))
-    return classified.filter(F.col("reason").isNull()).select(
-        *RECORD_COLUMNS, "payload", *change_columns(fields)
-    )
+    classified = classify_changes(parsed_records(records, keep=keep))
+    return classified.filter(F.col("reason").isNull()).select(*keep, "payload", *change_columns(fields))
 
 
 def change_order() -> list[Column]:

@@ -50,7 +50,7 @@ def hot_keys(records: DataFrame, top: int = 10) -> DataFrame:
         F.sum("n").alias("records"),
         F.max(F.struct(F.col("n"), (-F.col("shard")).alias("neg_shard"))).alias("main"),
     )
-    total = records.agg(F.count(F.lit(1))).scalar()
+    total = per_shard.agg(F.sum("n")).scalar()
     top_rows = per_key.orderBy(F.col("records").desc(), F.col("partition_key").asc()).limit(top)
     w = Window.orderBy(F.col("records").desc(), F.col("partition_key").asc())
     return top_rows.select(

@@ -184,9 +184,19 @@ def person_as_of(spark: SparkSession, tables_dir: str, at: str = PERSON_AS_OF) -
 
 
 def _distinct_person_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Person changes with redeliveries (same shard and sequence) removed."""
-    records = load(spark, tables_dir, "change_records").dropDuplicates(["shard", "sequence"])
-    return person_changes(records)
+    """Person changes with redeliveries (same shard and sequence) removed.
+
+    Copies are byte-identical, so they are removed after parsing; the raw
+    payload bytes travel on as their SHA-256 digest (``payload_digest``),
+    which identifies byte-identical payloads without shuffling them.
+    """
+    records = load(spark, tables_dir, "change_records").withColumn("payload_digest", F.sha2(F.col("data"), 256))
+    changes = person_changes(records, keep=(*RECORD_COLUMNS, "payload_digest"))
+    slim = changes.select(
+        "sequence", "shard", "arrival_ts", "id", "name", "gender", "time_stamp", "operation", "action", "changed_at",
+        "payload_digest",
+    )
+    return slim.dropDuplicates(["shard", "sequence"])
 
 
 # Width of the time buckets that split one key's ordered scan across tasks.
@@ -201,7 +211,7 @@ def person_scd2_history(spark: SparkSession, tables_dir: str, bucket_seconds: in
     Each non-delete change opens a version that the id's next change closes.
     """
     changes = _distinct_person_changes(spark, tables_dir)
-    once = latest_per_key(changes, ["id", "payload"], [F.col("sequence"), F.col("shard")], mode="min")
+    once = latest_per_key(changes, ["id", "payload_digest"], [F.col("sequence"), F.col("shard")], mode="min")
     ordered = next_in_key_order(
         once, ["id"], ["changed_at", "sequence", "shard"], utc_floor(F.col("changed_at"), bucket_seconds), carry=[], out="next"
     )

@@ -20,20 +20,29 @@ DISTINCT_RSD = 0.01
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw records with redeliveries removed (for jobs that do not parse)."""
     return distinct_records(load(spark, tables_dir, "change_records"))
 
 
+def _parsed(spark: SparkSession, tables_dir: str, data_type: T.DataType | None = None) -> DataFrame:
+    """Parsed records. Redeliveries are byte-identical copies, so they are removed
+    after each job projects its few columns, and payloads are never shuffled."""
+    records = load(spark, tables_dir, "change_records")
+    return parsed_records(records) if data_type is None else parsed_records(records, data_type=data_type)
+
+
 def _text_source() -> F.Column:
     return meta("schema-name").isNotNull() & meta("table-name").isNotNull()
 
 
 def table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads, inserts, updates, deletes and others per source table."""
-    parsed = parsed_records(_records(spark, tables_dir))
+    parsed = _parsed(spark, tables_dir)
     data = parsed.filter(_text_source() & F.coalesce(meta("record-type") == "data", F.lit(False))).select(
-        meta("schema-name").alias("schema_name"), meta("table-name").alias("table_name"), meta("operation").alias("op")
+        "shard", "sequence",
+        meta("schema-name").alias("schema_name"), meta("table-name").alias("table_name"), meta("operation").alias("op"),
     )
-    return operation_counts(data, ["schema_name", "table_name"], F.col("op"))
+    return operation_counts(distinct_records(data), ["schema_name", "table_name"], F.col("op"))
 
 
 def shard_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,10 +56,11 @@ def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parsed_records(_records(spark, tables_dir))
-    return parsed.select("shard", "arrival_ts", iso_instant(meta("timestamp")).alias("changed_at")).filter(
+    parsed = _parsed(spark, tables_dir)
+    timed = parsed.select("shard", "sequence", "arrival_ts", iso_instant(meta("timestamp")).alias("changed_at")).filter(
         F.col("changed_at").isNotNull()
     )
+    return distinct_records(timed)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,28 +101,36 @@ def distinct_keys_changed_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 def transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source transaction: changes, tables touched, first and last change time."""
-    parsed = parsed_records(_records(spark, tables_dir))
+    parsed = _parsed(spark, tables_dir)
     data = parsed.filter(F.coalesce(meta("record-type") == "data", F.lit(False)) & meta("transaction-id").isNotNull())
     table = F.concat(F.coalesce(meta("schema-name"), F.lit("")), F.lit("."), F.coalesce(meta("table-name"), F.lit("")))
-    ts = iso_instant(meta("timestamp"))
-    return data.groupBy(meta("transaction-id").alias("transaction_id")).agg(
+    rows = distinct_records(
+        data.select(
+            "shard", "sequence", meta("transaction-id").alias("transaction_id"), table.alias("source"),
+            iso_instant(meta("timestamp")).alias("ts"),
+        )
+    )
+    return rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("changes"),
-        F.array_sort(F.collect_set(table)).alias("tables"),
-        F.min(ts).alias("first_change"),
-        F.max(ts).alias("last_change"),
+        F.array_sort(F.collect_set("source")).alias("tables"),
+        F.min("ts").alias("first_change"),
+        F.max("ts").alias("last_change"),
     )
 
 
 def stream_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level data fields each source table sends, with first and last sighting."""
-    parsed = parsed_records(_records(spark, tables_dir), data_type=T.StringType())
+    parsed = _parsed(spark, tables_dir, data_type=T.StringType())
     ts = iso_instant(meta("timestamp"))
-    fields = parsed.filter(_text_source() & ts.isNotNull()).select(
+    records = parsed.filter(_text_source() & ts.isNotNull()).select(
+        "shard",
+        "sequence",
         meta("schema-name").alias("schema_name"),
         meta("table-name").alias("table_name"),
         ts.alias("ts"),
-        F.explode(F.array_distinct(F.json_object_keys("data"))).alias("field"),
+        F.array_distinct(F.json_object_keys("data")).alias("fields"),
     )
+    fields = distinct_records(records).select("schema_name", "table_name", "ts", F.explode("fields").alias("field"))
     known = F.col("field").isin("id", "name", "gender", "time_stamp")
     return fields.groupBy("schema_name", "table_name", "field").agg(
         F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen")
