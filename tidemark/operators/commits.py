@@ -213,13 +213,19 @@ def insert_only_table(batches: DataFrame, value_cols: Sequence[str], key: str =
     )
 
 
-def latest_load(batches: DataFrame, value_cols: Sequence[str], key: str = "id", order_col: str = "age") -> DataFrame:
-    """The latest load batch, one row per key, stamped; empty if it holds a null key."""
-    log = batch_log(batches, key).filter(F.col("action") == "load")
+def latest_load(
+    batches: DataFrame, value_cols: Sequence[str], key: str = "id", order_col: str = "age", refuse_null_keys: bool = True
+) -> DataFrame:
+    """The latest load batch, one row per key, stamped with its commit.
+
+    With ``refuse_null_keys`` a load holding a null key fails and gives no
+    rows; without it, null keys form one group like any other key.
+    """
+    log = batch_log(batches, key, key_checks=False).filter(F.col("action") == "load")
     w = Window.partitionBy()
-    newest = log.withColumn("__max", F.max("commit_time").over(w)).filter(
-        (F.col("commit_time") == F.col("__max")) & ~F.col("rejected")
-    )
+    newest = log.withColumn("__max", F.max("commit_time").over(w)).filter(F.col("commit_time") == F.col("__max"))
+    if refuse_null_keys:
+        newest = newest.filter(~F.col("rejected"))
     rows = carried(batches, value_cols).select("batch_id", "row_no", key, *value_cols).join(
         newest.select("batch_id", F.col("commit_time").alias(COMMIT)), "batch_id"
     )

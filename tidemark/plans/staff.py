@@ -149,7 +149,7 @@ def keyed_insert_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bulk_insert_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load batch plus every bulk-insert row appended unchecked, duplicates flagged."""
     batches = staff_batches(spark, tables_dir)
-    base = C.latest_load(batches, VALUES)
+    base = C.latest_load(batches, VALUES, refuse_null_keys=False)
     bulk = (
         C.carried(batches, VALUES)
         .filter(F.col("action") == "bulk_insert")
@@ -222,7 +222,7 @@ def evolve_alter_columns(spark: SparkSession, tables_dir: str, commit: str = ALT
     it was.
     """
     batches = staff_batches(spark, tables_dir)
-    loaded = C.latest_load(batches, VALUES)
+    loaded = C.latest_load(batches, VALUES, refuse_null_keys=False)
     root = new_work_dir(spark, "staff-alter")
     first = loaded.select(C.COMMIT).limit(1).collect()
     if first:
@@ -298,7 +298,7 @@ WITH loads AS (
   SELECT batch_id, min(commit_time) AS commit_time, count(*) FILTER (WHERE id IS NULL) AS nulls
   FROM staff_batches WHERE action = 'load' GROUP BY batch_id),
 chosen AS (SELECT batch_id, commit_time FROM loads
-           WHERE commit_time = (SELECT max(commit_time) FROM loads) AND nulls = 0),
+           WHERE commit_time = (SELECT max(commit_time) FROM loads) __REFUSE__),
 carried AS (SELECT batch_id, row_no, id, {_CARRIED} FROM staff_batches),
 ranked AS (
   SELECT c.*, k.commit_time AS _commit_time,
@@ -307,10 +307,10 @@ ranked AS (
 loaded AS (SELECT id, name, age, salary, pincode, _commit_time FROM ranked WHERE rn = 1)
 """
 
-INITIAL_LOAD_SQL = _LOAD_SQL + "SELECT * FROM loaded"
+INITIAL_LOAD_SQL = _LOAD_SQL.replace("__REFUSE__", "AND nulls = 0") + "SELECT * FROM loaded"
 
 BULK_INSERT_APPEND_SQL = (
-    _LOAD_SQL
+    _LOAD_SQL.replace("__REFUSE__", "")
     + f""",
 bulk AS (
   SELECT id, name, age, salary, pincode, commit_time AS _commit_time
