@@ -129,11 +129,13 @@ def apply_change_log_stream(
     return _start(writer, trigger).start()
 
 
-def tap(rows: DataFrame, name: str, seconds: float, sink: str = "memory") -> StreamingQuery:
+def tap(rows: DataFrame, name: str, seconds: float, sink: str = "memory", drain: bool = True) -> StreamingQuery:
     """Show ``rows`` on a second debug sink for ``seconds`` of wall time, then stop it.
 
     The memory sink keeps every value whole and is queryable as table
-    ``name``; the console sink prints untruncated. The tap keeps no checkpoint
+    ``name``; the console sink prints untruncated. With ``drain`` the tap
+    finishes the records already available before it stops, so a slow first
+    micro-batch does not cut the shown rows short. The tap keeps no checkpoint
     of its own beyond the run.
     """
     writer = rows.writeStream.queryName(name).outputMode("append").format(sink)
@@ -141,6 +143,8 @@ def tap(rows: DataFrame, name: str, seconds: float, sink: str = "memory") -> Str
         writer = writer.option("truncate", "false").option("numRows", 1 << 30)
     query = writer.start()
     query.awaitTermination(seconds)
+    if drain and query.isActive:
+        query.processAllAvailable()
     query.stop()
     return query
 
