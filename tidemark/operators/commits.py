@@ -69,13 +69,8 @@ def accepted_commits(batches: DataFrame, actions: Sequence[str] = ALL_ACTIONS, k
     One small row per batch, with ``last_load``: the latest load commit overall.
     """
     log = batch_log(batches, key, key_checks=False).filter(~F.col("rejected") & F.col("action").isin(*actions))
-    everything = Window.partitionBy()
-    return log.select(
-        "batch_id",
-        "commit_time",
-        "action",
-        F.max(F.when(F.col("action") == "load", F.col("commit_time"))).over(everything).alias("last_load"),
-    )
+    last_load = log.filter(F.col("action") == "load").agg(F.max("commit_time")).scalar()
+    return log.select("batch_id", "commit_time", "action", last_load.alias("last_load"))
 
 
 def precombine(rows: DataFrame, group: Sequence[str], order_col: str = "age", tie_col: str = "row_no") -> DataFrame:
@@ -222,8 +217,7 @@ def latest_load(
     rows; without it, null keys form one group like any other key.
     """
     log = batch_log(batches, key, key_checks=False).filter(F.col("action") == "load")
-    w = Window.partitionBy()
-    newest = log.withColumn("__max", F.max("commit_time").over(w)).filter(F.col("commit_time") == F.col("__max"))
+    newest = log.filter(F.col("commit_time") == log.agg(F.max("commit_time")).scalar())
     if refuse_null_keys:
         newest = newest.filter(~F.col("rejected"))
     rows = carried(batches, value_cols).select("batch_id", "row_no", key, *value_cols).join(
