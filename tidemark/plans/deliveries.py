@@ -90,12 +90,13 @@ def register_deliveries(spark: SparkSession, lines: DataFrame, schema: DataFrame
     by_delivery: dict[str, list[tuple[int, str, str]]] = {}
     for r in schema.collect():
         by_delivery.setdefault(r.delivery, []).append((r.column_position, r.column_name, r.inferred_type))
+    def field(name: str) -> F.Column:
+        pos = F.array_position("names", name).cast("int")
+        return F.when(pos > 0, F.try_element_at("fields", F.greatest(pos, F.lit(1))))
+
     for delivery, cols in sorted(by_delivery.items()):
         rows = typed.filter(F.col("delivery") == delivery)
-        select = [
-            F.element_at("fields", F.array_position("names", name).cast("int")).try_cast(kind).alias(name)
-            for _, name, kind in sorted(cols)
-        ]
+        select = [field(name).try_cast(kind).alias(name) for _, name, kind in sorted(cols)]
         view = prefix + delivery.replace("-", "_")
         rows.select(*select).createOrReplaceTempView(view)
         names.append(view)
@@ -136,7 +137,7 @@ def profile_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def field(name: str) -> F.Column:
         pos = F.array_position("names", name).cast("int")
-        return F.when(pos > 0, F.element_at("fields", F.greatest(pos, F.lit(1))))
+        return F.when(pos > 0, F.try_element_at("fields", F.greatest(pos, F.lit(1))))
 
     loaded = data.filter("complete").select(
         "delivery", "file_name", "line_no", field("name").alias("name"), X.whole_int32(field("age")).alias("age"),
