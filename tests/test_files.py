@@ -104,3 +104,15 @@ def test_cluster_files_layout(spark, data_root):
     for f in files:
         ids = pq.read_table(f.replace("file://", ""), columns=["id"]).column("id").to_pylist()
         assert ids == sorted(ids)
+
+
+def test_schema_drift_between_two_frames(spark):
+    from pyspark.sql import types as T
+
+    from tidemark.operators.evolution import field_types, schema_drift
+
+    old = spark.createDataFrame([], "name string, age int, city string")
+    new = spark.createDataFrame([], "name string, age double, email string")
+    got = {tuple(r) for r in schema_drift(field_types(old), field_types(new)).collect()}
+    assert got == {("age", "retyped", "int", "double"), ("city", "removed", "string", None), ("email", "added", None, "string")}
+    assert T.StringType() == old.schema["name"].dataType

@@ -224,3 +224,15 @@ def test_bounded_dedupe_state_drops_the_same_repeats(spark, source, tmp_path):
     rows = spark.read.parquet(out).collect()
     pairs = set(zip(source.column("shard").to_pylist(), source.column("sequence").to_pylist()))
     assert sorted((r.shard, r.sequence) for r in rows) == sorted(pairs)
+
+
+def test_latest_start_skips_the_backlog(spark, source, tmp_path):
+    from tidemark.sources.records import read_records_stream
+    from tidemark.streaming import jobs as J
+
+    landing = tmp_path / "landing"
+    write_files(landing, [source.slice(0, 100)])
+    root = tmp_path / "job"
+    stream = read_records_stream(spark, str(landing), "*.parquet", start="latest", start_marker=str(root / "start"))
+    J.wait_all(J.to_files(stream.select("sequence"), str(root / "out"), str(root / "ck")))
+    assert spark.read.schema("sequence bigint").parquet(str(root / "out")).count() == 0

@@ -26,12 +26,16 @@ RECORD_SCHEMA = T.StructType(
 )
 
 
-def _start_position(spark: SparkSession, marker: str | None, start: dt.datetime | None) -> dt.datetime | None:
+def _start_position(spark: SparkSession, marker: str | None, start: dt.datetime | str | None) -> dt.datetime | None:
     """The stream's start instant, fixed on first use when ``marker`` is given.
 
-    The first run records the start next to its checkpoint; restarts read it
-    back, so the position never moves even if the caller's value changes.
+    ``start`` is an instant, ``"latest"`` (records arriving after the first
+    run begins) or None (the earliest retained record). The first run records
+    the start next to its checkpoint; restarts read it back, so the position
+    never moves even if the caller's value changes.
     """
+    if start == "latest":
+        start = dt.datetime.now(dt.timezone.utc)
     if marker is None:
         return start
     if path_exists(spark, marker):
@@ -45,7 +49,7 @@ def read_records_stream(
     spark: SparkSession,
     folder: str,
     file_glob: str | None = None,
-    start: dt.datetime | None = None,
+    start: dt.datetime | str | None = None,
     start_marker: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -53,7 +57,8 @@ def read_records_stream(
 
     ``file_glob`` restricts the files read (for example one table's file in a
     folder of tables). Without ``start`` the stream begins at its earliest
-    record; with it, only records that arrived after ``start`` (UTC) are taken.
+    record; with it, only records that arrived after ``start`` (UTC) are taken;
+    ``start="latest"`` takes only records arriving after the first run began.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if file_glob:
