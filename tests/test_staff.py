@@ -212,3 +212,18 @@ def test_commit_writer_resumes_after_a_stop(spark, data_root, tmp_path):
     got = sorted(((r.id, tuple(r[c] for c in B.VALUES), r._commit_time) for r in second.current().collect()), key=repr)
     assert got == B.full_replay(tables)
     assert report.applied == sorted(report.applied)
+
+
+def test_failed_snapshot_write_is_ignored(spark, data_root, replay, tables):
+    import os
+
+    if not tables.endswith("sf0.01"):
+        pytest.skip("one table is enough")
+    hist, _ = replay
+    table = staff.stored_table(spark, tables, "staff-failed-snapshot")
+    commits = table.commits()
+    table.write_snapshot(commits[len(commits) // 2])
+    # A snapshot folder as a failed write leaves it: no data files, no _SUCCESS.
+    os.makedirs(f"{table.snapshots_path.replace('file:', '')}/at={commits[-1]}/_temporary/0", exist_ok=True)
+    assert table.snapshots() == [commits[len(commits) // 2]]
+    assert rows_of(table.read()) == B.state(hist)

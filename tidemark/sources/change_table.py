@@ -52,7 +52,9 @@ class ChangeTable:
         return [n.split("=", 1)[1] for n in list_dir_names(self.spark, self.history_path) if n.startswith("batch_id=")]
 
     def snapshots(self) -> list[str]:
-        return [n.split("=", 1)[1] for n in list_dir_names(self.spark, f"{self.root}/snapshots") if n.startswith("at=")]
+        """Batches with a complete snapshot; a folder left by a failed write is ignored."""
+        names = [n for n in list_dir_names(self.spark, f"{self.root}/snapshots") if n.startswith("at=")]
+        return [n.split("=", 1)[1] for n in names if path_exists(self.spark, f"{self.root}/snapshots/{n}/_SUCCESS")]
 
     def state(self) -> DataFrame:
         """Latest change per key, tombstones included."""

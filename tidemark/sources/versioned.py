@@ -128,7 +128,9 @@ class VersionedTable:
         return commits[-1] if commits else None
 
     def snapshots(self) -> list[str]:
-        return [n.split("=", 1)[1] for n in list_dir_names(self.spark, self.snapshots_path) if n.startswith("at=")]
+        """Commits with a complete snapshot; a folder left by a failed write is ignored."""
+        names = [n for n in list_dir_names(self.spark, self.snapshots_path) if n.startswith("at=")]
+        return [n.split("=", 1)[1] for n in names if path_exists(self.spark, f"{self.snapshots_path}/{n}/_SUCCESS")]
 
     def latest_snapshot(self, upto: str | None = None) -> str | None:
         snaps = [s for s in self.snapshots() if upto is None or s <= upto]
