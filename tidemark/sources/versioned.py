@@ -69,9 +69,12 @@ class VersionedTable:
         )
 
     def append_commit(self, commit: str, versions: DataFrame) -> None:
-        """Write (or re-write) the versions of one commit."""
-        cols = [f.name for f in self.history_schema.fields if f.name != COMMIT]
-        versions.select(*cols).write.mode("overwrite").parquet(f"{self.history_path}/{COMMIT}={commit}")
+        """Write (or re-write) the versions of one commit.
+
+        The commit folder appears only when the write job commits, so a failed
+        write leaves no commit behind.
+        """
+        self.write_history(versions.withColumn(COMMIT, F.lit(commit)))
 
     def write_snapshot(self, commit: str) -> None:
         """Store the live rows after ``commit`` as a snapshot."""
@@ -102,19 +105,13 @@ class VersionedTable:
         kept.write.mode("overwrite").partitionBy(COMMIT).parquet(staging)
         for c in old:
             remove_own_path(self.spark, f"{self.history_path}/{COMMIT}={c}")
-        for c in list_dir_names(self.spark, staging):
-            if c.startswith(f"{COMMIT}="):
-                staged = self.spark.read.schema(self._history_file_schema()).parquet(f"{staging}/{c}")
-                staged.write.mode("overwrite").parquet(f"{self.history_path}/{c}")
+        self.write_history(self.spark.read.schema(self.history_schema).parquet(staging))
         remove_own_path(self.spark, staging)
         for s in self.snapshots():
             if s < keep_from:
                 remove_own_path(self.spark, f"{self.snapshots_path}/at={s}")
 
     # -- reading -----------------------------------------------------------
-    def _history_file_schema(self) -> T.StructType:
-        return T.StructType([f for f in self.history_schema.fields if f.name != COMMIT])
-
     def history(self) -> DataFrame:
         if not path_exists(self.spark, self.history_path):
             return self.spark.createDataFrame([], self.history_schema)
