@@ -156,3 +156,31 @@ def test_revived_deletes(spark, tables):
             want[i] = (d["changed_at"], len(late), max(c["arrival_ts"] for c in late))
     got = {r.id: (utc(r.deleted_at), r.late_updates, utc(r.last_late_arrival)) for r in change_log.revived_deletes(spark, tables).collect()}
     assert got == want
+
+
+def test_replicated_employees(spark, tables):
+    best = {}
+    for r, text, j, m, d in brute.parsed_all(tables):
+        if not m or m.get("schema-name") != "public" or m.get("table-name") != "employees" or m.get("record-type") != "data":
+            continue
+        ts = brute.instant(m.get("timestamp"))
+        if ts is None or brute.norm_op(m.get("operation")) not in brute.OPS or d is None:
+            continue
+        key = brute.int64(d.get("emp_id"))
+        if key is None:
+            continue
+        order = (ts, r["sequence"], r["shard"])
+        if key not in best or order > best[key][0]:
+            best[key] = (order, brute.norm_op(m["operation"]), d, ts)
+
+    def num(v):
+        return float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+    want = {
+        k: (brute.text_of(d.get("first_name")), brute.text_of(d.get("last_name")), num(d.get("salary")),
+            brute.text_of(d.get("dept")), brute.text_of(d.get("updated_at")), ts)
+        for k, (_, op, d, ts) in best.items() if op != "delete"
+    }
+    got = {r.emp_id: (r.first_name, r.last_name, r.salary, r.dept, r.updated_at, utc(r.changed_at))
+           for r in change_log.replicated_employees(spark, tables).collect()}
+    assert got == want

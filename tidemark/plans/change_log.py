@@ -401,3 +401,41 @@ def revived_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.groupBy("id", "deleted_at").agg(
         F.count(F.lit(1)).alias("late_updates"), F.max("arrival_ts").alias("last_late_arrival")
     )
+
+
+EMPLOYEE_SCHEMA = T.StructType(
+    [
+        T.StructField("emp_id", T.LongType()),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("salary", T.DoubleType()),
+        T.StructField("dept", T.StringType()),
+        T.StructField("updated_at", T.StringType()),
+    ]
+)
+
+
+def replicated_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live public.employees table replicated from the stream, with typed columns.
+
+    Changes need a data record, a change operation, an ISO-8601 change time
+    and an integer emp_id; per emp_id the latest change (change time, then
+    sequence) decides and a delete removes the row.
+    """
+    parsed = parsed_records(load(spark, tables_dir, "change_records"), data_type=EMPLOYEE_SCHEMA)
+    changes = parsed.filter(
+        (meta("schema-name") == "public")
+        & (meta("table-name") == "employees")
+        & is_data_record()
+        & has_change_operation()
+        & iso_instant(meta("timestamp")).isNotNull()
+        & F.col("data")["emp_id"].isNotNull()
+    ).select(
+        *[F.col("data")[f.name].alias(f.name) for f in EMPLOYEE_SCHEMA.fields],
+        operation_action(meta("operation")).alias("action"),
+        iso_instant(meta("timestamp")).alias("changed_at"),
+        "sequence",
+        "shard",
+    )
+    live = apply_changes(changes, "emp_id", change_order())
+    return live.select(*EMPLOYEE_SCHEMA.fieldNames(), "changed_at")
