@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 from tests import brute_staff as B
+from tidemark.operators import history as H
 from tidemark.plans import staff
 
 
@@ -227,3 +228,25 @@ def test_failed_snapshot_write_is_ignored(spark, data_root, replay, tables):
     os.makedirs(f"{table.snapshots_path.replace('file:', '')}/at={commits[-1]}/_temporary/0", exist_ok=True)
     assert table.snapshots() == [commits[len(commits) // 2]]
     assert rows_of(table.read()) == B.state(hist)
+
+
+def test_as_of_equals_snapshot_written_then(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    table = staff.stored_table(spark, tables, "staff-snapshot-law")
+    for c in table.commits()[::4]:
+        table.write_snapshot(c)
+        from_history = {tuple(r) for r in H.as_of(table.history(), "id", c).select(*staff.OUT).collect()}
+        assert {tuple(r) for r in table.read_snapshot(c).select(*staff.OUT).collect()} == from_history
+
+
+def test_expiry_keeps_every_read_from_the_retention_point(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    table = staff.stored_table(spark, tables, "staff-expiry-law")
+    later = [c for c in table.commits() if c >= staff.KEEP_FROM]
+    points = [staff.KEEP_FROM, *later]
+    before = {p: {tuple(r) for r in table.read(upto=p).collect()} for p in points}
+    rows_before = table.history().count()
+    table.expire(staff.KEEP_FROM)
+    assert table.history().count() < rows_before
+    for p in points:
+        assert {tuple(r) for r in table.read(upto=p).collect()} == before[p]
