@@ -1,7 +1,5 @@
 """CSV deliveries, round-trip CSV extracts, partitioned writes and clustering."""
 
-import glob
-import os
 from collections import Counter
 
 import pyarrow.parquet as pq

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.envelope import (
-    CHANGE_OPERATIONS,
     metadata_columns,
     normalized_operation,
     operation_action,
