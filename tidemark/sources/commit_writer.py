@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.commits import COMMIT, batch_log, carried, precombine
 from tidemark.operators.merge import delete_keys, insert_new, upsert
-from tidemark.session import list_dir_names, path_exists
+from tidemark.session import list_dir_names, path_exists, remove_own_path
 from tidemark.sources.catalog import register_path
 
 
@@ -30,13 +30,19 @@ class CommitReport:
     rows_after: dict[str, int] = field(default_factory=dict)
 
 
-def apply_action(current: DataFrame, batch: DataFrame, action: str, key: str, order_col: str) -> DataFrame:
-    """The table after one batch; ``batch`` rows are already stamped with their commit."""
+def apply_action(
+    current: DataFrame, batch: DataFrame, action: str, key: str, order_col: str, precombined: bool = False
+) -> DataFrame:
+    """The table after one batch; ``batch`` rows are already stamped with their commit.
+
+    With ``precombined`` the batch already holds one row per key (except for
+    bulk inserts, which are never combined).
+    """
     if action == "bulk_insert":
         return current.unionByName(batch.drop("row_no"))
     if action == "delete":
         return delete_keys(current, batch, [key])
-    one = precombine(batch, [key], order_col).drop("row_no")
+    one = (batch if precombined else precombine(batch, [key], order_col)).drop("row_no")
     if action == "load":
         return one
     if action == "upsert":
@@ -83,7 +89,7 @@ class CommitWriter:
         """
         report = CommitReport()
         log = batch_log(batches, self.key, key_checks=False).orderBy("commit_time", "batch_id").collect()
-        rows = carried(batches, self.value_cols)
+        rows = self._stage_log(batches, order_col)
         done = self.finished_versions()
         if done:
             self.current_path = self.version_path(done[-1])
@@ -100,7 +106,7 @@ class CommitWriter:
             batch = rows.filter(F.col("batch_id") == b.batch_id).select(
                 self.key, *self.value_cols, "row_no", F.lit(b.commit_time).alias(COMMIT)
             )
-            new = apply_action(self.current(), batch, b.action, self.key, order_col)
+            new = apply_action(self.current(), batch, b.action, self.key, order_col, precombined=True)
             path = self.version_path(b.commit_time)
             seen = Observation(f"commit_{b.batch_id}")
             new.select(*self.schema.fieldNames()).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(
@@ -114,8 +120,35 @@ class CommitWriter:
             self._register(path)
             report.applied.append(b.commit_time)
             report.rows_after[b.commit_time] = read_back
+        remove_own_path(self.spark, self.staged_path)
         return report
 
+    @property
+    def staged_path(self) -> str:
+        return f"{self.root}/_staged_log"
+
+    def _stage_log(self, batches: DataFrame, order_col: str) -> DataFrame:
+        """Write the log once, partitioned by batch, each batch precombined by key.
+
+        Every commit then reads only its own batch folder (partition pruning)
+        instead of scanning the whole log again. Bulk inserts keep all rows;
+        deletes keep one row per key.
+        """
+        rows = carried(batches, self.value_cols).select("batch_id", "action", self.key, *self.value_cols, "row_no")
+        kept = rows.filter(F.col("action") == "bulk_insert")
+        combined = precombine(rows.filter(F.col("action") != "bulk_insert"), ["batch_id", self.key], order_col)
+        staged = kept.unionByName(combined).drop("action")
+        staged.write.mode("overwrite").partitionBy("batch_id").parquet(self.staged_path)
+        schema = T.StructType(
+            [
+                self.schema[self.key],
+                *[f for f in self.schema.fields if f.name in self.value_cols],
+                T.StructField("row_no", T.IntegerType()),
+                T.StructField("batch_id", T.LongType()),
+            ]
+        )
+        return self.spark.read.schema(schema).parquet(self.staged_path)
+
 
 def write_log(spark: SparkSession, batches: DataFrame, root: str, key: str, values: T.StructType,
               catalog_name: str | None = None, order_col: str = "age") -> tuple[DataFrame, CommitReport]:
