@@ -120,13 +120,17 @@ def read_old_version_new_schema(spark: SparkSession, tables_dir: str, upto: str
     schema and Parquet fills what a file lacks with nulls.
     """
     batches = staff_batches(spark, tables_dir)
+    full = stored_table(spark, tables_dir, "staff-all-columns")
     table = VersionedTable(spark, new_work_dir(spark, "staff-schemas"), [KEY], STAFF_SCHEMA)
-    versions = C.version_history(batches, VALUES)
-    carried_sets = C.batch_log(batches).select(F.col("commit_time").alias(C.COMMIT), "batch_columns")
-    tagged = versions.join(carried_sets, C.COMMIT)
-    for (cols,) in carried_sets.select("batch_columns").distinct().collect():
+    # One row per commit: which columns its batch carried (metadata, a few rows).
+    carried_by_commit: dict[str, list[str]] = {}
+    for r in C.batch_log(batches, key_checks=False).select("commit_time", "batch_columns").collect():
+        carried_by_commit.setdefault(r.batch_columns, []).append(r.commit_time)
+    for cols, commits in sorted(carried_by_commit.items()):
         names = [c for c in VALUES if c in cols.split(",")]
-        table.write_history(tagged.filter(F.col("batch_columns") == cols), columns=names)
+        # Partition pruning: only the folders of these commits are read.
+        part = full.history().filter(F.col(C.COMMIT).isin(commits))
+        table.write_history(part, columns=names)
     return table.read(upto=upto).select(*OUT)
 
 
