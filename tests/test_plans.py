@@ -25,7 +25,13 @@ def formatted(df):
 
 @pytest.mark.parametrize(
     "job",
-    [change_log.envelope_parse, change_log.change_quarantine, change_log.required_fields_split, stream_monitor.table_statistics],
+    [
+        change_log.envelope_parse,
+        change_log.change_quarantine,
+        change_log.required_fields_split,
+        change_log.full_load_then_cdc,
+        stream_monitor.table_statistics,
+    ],
 )
 def test_payload_parsed_once(spark, sf001, job):
     plan = executed(job(spark, sf001))

@@ -255,10 +255,13 @@ def full_load_then_cdc(spark: SparkSession, tables_dir: str, cutover: str = CUTO
     )
     order = [F.col("changed_at"), F.col("rank"), F.col("sequence"), F.col("shard")]
     cols = ["id", "name", "gender", "time_stamp"]
+    # Each change counts in 'full_cdc', and in 'cdc' unless it is a load: the
+    # log is parsed once and both modes are settled by one aggregation.
+    modes = F.when(F.col("operation") == "load", F.array(F.lit("full_cdc"))).otherwise(F.array(F.lit("full_cdc"), F.lit("cdc")))
+    tagged = changes.withColumn("mode", F.explode(modes)).unionByName(as_changes.withColumn("mode", F.lit("full_cdc")))
+    settled = apply_changes(tagged, ["mode", "id"], order).select("mode", *cols)
     full = extract.select(F.lit("full").alias("mode"), *cols)
-    full_cdc = apply_changes(as_changes.unionByName(changes), "id", order).select(F.lit("full_cdc").alias("mode"), *cols)
-    cdc_only = apply_changes(changes.filter(F.col("operation") != "load"), "id", order).select(F.lit("cdc").alias("mode"), *cols)
-    return full.unionByName(full_cdc).unionByName(cdc_only)
+    return full.unionByName(settled)
 
 
 def write_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
