@@ -80,7 +80,13 @@ def parse_envelopes(df: DataFrame, text_col: str = "payload", data_type: T.DataT
     out = df.select("*", F.inline(F.array(once)))
     e = F.col("__env")
     parsed = F.when(e.isNull(), F.lit(False)).when(e[CORRUPT].isNull(), F.lit(True)).otherwise(is_json_object(text))
-    out = out.select(*[F.col(f"`{c}`") for c in df.columns], e["data"].alias("__d"), e["metadata"].alias("__m"), parsed.alias("parsed"))
+    # A second generator pins the object test to one evaluation per row.
+    out = out.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        e["data"].alias("__d"),
+        e["metadata"].alias("__m"),
+        F.inline(F.array(F.struct(parsed.alias("parsed")))),
+    )
     return out.select(
         *[F.col(f"`{c}`") for c in df.columns],
         "parsed",

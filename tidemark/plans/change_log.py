@@ -187,7 +187,8 @@ def _distinct_person_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Copies are byte-identical, so they are removed after parsing; the raw
     payload bytes travel on as their SHA-256 digest (``payload_digest``),
-    which identifies byte-identical payloads without shuffling them.
+    which identifies byte-identical payloads without shuffling them. The
+    result is written to the job's work folder and read back.
     """
     records = load(spark, tables_dir, "change_records").withColumn("payload_digest", F.sha2(F.col("data"), 256))
     changes = person_changes(records, keep=(*RECORD_COLUMNS, "payload_digest"))
@@ -195,7 +196,11 @@ def _distinct_person_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sequence", "shard", "arrival_ts", "id", "name", "gender", "time_stamp", "operation", "action", "changed_at",
         "payload_digest",
     )
-    return slim.dropDuplicates(["shard", "sequence"])
+    out = new_work_dir(spark, "person-changes")
+    slim.dropDuplicates(["shard", "sequence"]).write.parquet(out)
+    # Stored once: the per-key scans below read it in several branches, and
+    # reading the stored rows cuts the lineage back to the raw stream.
+    return spark.read.parquet(out)
 
 
 # Width of the time buckets that split one key's ordered scan across tasks.
