@@ -215,12 +215,11 @@ def test_commit_writer_resumes_after_a_stop(spark, data_root, tmp_path):
     assert report.applied == sorted(report.applied)
 
 
-def test_failed_snapshot_write_is_ignored(spark, data_root, replay, tables):
+def test_failed_snapshot_write_is_ignored(spark, data_root):
     import os
 
-    if not tables.endswith("sf0.01"):
-        pytest.skip("one table is enough")
-    hist, _ = replay
+    tables = f"{data_root}/sf0.01"
+    hist, _ = B.keyed_history(tables)
     table = staff.stored_table(spark, tables, "staff-failed-snapshot")
     commits = table.commits()
     table.write_snapshot(commits[len(commits) // 2])
