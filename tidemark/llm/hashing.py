@@ -11,7 +11,7 @@ import numpy as np
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 #: Bytes hashed at a time; longer texts are cut at white space.
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 
 _tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -50,30 +50,56 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def _block_words(data: np.ndarray) -> np.ndarray:
+def _block_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(_IS_SPACE[data], prepend=True, append=True))
-    return slice_hashes(_BYTE_VALUES[data], edges[::2], edges[1::2])
+    return slice_hashes(_BYTE_VALUES[data], edges[::2], edges[1::2]), edges[::2]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """The hash of each word of a UTF-8 text, words being parted by ASCII white space."""
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte's position of each word of a UTF-8 text.
+
+    Words are parted by ASCII white space. A text is hashed block by block.
+    """
     data = np.frombuffer(text, np.uint8)
-    if len(data) <= BLOCK:
-        return _block_words(data)
     parts, start = [], 0
-    while start < len(data):
+    while start < len(data) or not parts:
         end = start + BLOCK
         while end < len(data) and not (gap := _IS_SPACE[data[end : end + BLOCK]]).any():
             end += BLOCK
-        end = min(len(data), end + int(gap.argmax()) if end < len(data) else len(data))
-        parts.append(_block_words(data[start:end]))
+        end = end + int(gap.argmax()) if end < len(data) else len(data)
+        hashes, starts = _block_words(data[start:end])
+        parts.append((hashes, starts + start))
         start = end
-    return np.concatenate(parts)
-
-
-def shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """The hash of each run of ``size`` words; of all words if there are fewer; none without words."""
-    if not len(words):
-        return words
-    starts = np.arange(max(1, len(words) - size + 1))
-    return slice_hashes(words, starts, np.minimum(starts + size, len(words)))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def document_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of several texts in a row, and the bounds of each text's words among them."""
+    hashes, starts = word_hashes(b" ".join(texts))
+    offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def document_shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each run of ``size`` words of each text, and the bounds of each text's runs.
+
+    A text of fewer words has one run, all of it; a text without words has none.
+    """
+    n = np.diff(bounds)
+    runs = np.where(n >= size, n - size + 1, n > 0)
+    ends = np.cumsum(runs)
+    starts = np.arange(runs.sum()) + np.repeat(bounds[:-1] - (ends - runs), runs)
+    hashes = slice_hashes(words, starts, np.minimum(starts + size, np.repeat(bounds[1:], runs)))
+    return hashes, np.concatenate([[0], ends])
+
+
+def portions(texts: list[bytes], limit: int = BLOCK):
+    """Slices of a list of texts that hold about ``limit`` bytes each, a longer text alone."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text) > limit:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))
