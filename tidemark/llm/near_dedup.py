@@ -32,37 +32,38 @@ PERCENT = 75
 #: Two documents at that similarity miss all bands once in 18,000 times.
 BANDS, ROWS = 50, 6
 SLOTS = 1 << 20
+#: Coordinates of a signature; the bands take the first ones, estimates all.
+WIDTH = 1024
 #: Longs that hold two bits of each coordinate.
-MARKS = -(-BANDS * ROWS // 32)
+MARKS = WIDTH // 32
 #: Least similarity by those bits at which a pair's full sets are compared: 3.5 deviations below PERCENT.
-LEAST_ESTIMATE = 0.75 - 3.5 * 0.030
+LEAST_ESTIMATE = 0.75 - 3.5 * (0.8125 * 0.1875 / WIDTH) ** 0.5 / 0.75
 
 
 @cache
 def _ranks() -> np.ndarray:
     """Row s: the ranks of slot s under every shift of the second permutation."""
     ring = np.random.default_rng(5).permutation(SLOTS).astype(np.uint32)
-    return np.lib.stride_tricks.sliding_window_view(np.concatenate([ring, ring[: BANDS * ROWS]]), BANDS * ROWS)
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate([ring, ring[:WIDTH]]), WIDTH)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The circulant MinHash of a set of shingle hashes: the least rank under each shift."""
     slots = (mix(shingles ^ np.uint64(0x5BD1E995)) >> np.uint64(44)).astype(np.int64)
-    return np.minimum.reduce([_ranks()[slots[i : i + 512]].min(axis=0) for i in range(0, len(slots), 512)])
+    return np.minimum.reduce([_ranks()[slots[i : i + 128]].min(axis=0) for i in range(0, len(slots), 128)])
 
 
 def _bands(ranks: np.ndarray) -> np.ndarray:
     """A bucket number for each band: its place, and the low byte of each of its ranks."""
     packed = np.zeros((BANDS, 8), np.uint8)
-    packed[:, :ROWS] = (ranks & 255).astype(np.uint8).reshape(BANDS, ROWS)
+    packed[:, :ROWS] = (ranks[: BANDS * ROWS] & 255).astype(np.uint8).reshape(BANDS, ROWS)
     return packed.view("<i8")[:, 0] | (np.arange(BANDS, dtype=np.int64) << 48)
 
 
 def _marks(ranks: np.ndarray) -> np.ndarray:
     """Two bits of each rank, 32 ranks in a long."""
-    bits = np.zeros((MARKS * 32,), np.uint64)
-    bits[: len(ranks)] = mix(ranks.astype(np.uint64)) & np.uint64(3)
-    return np.bitwise_or.reduce(bits.reshape(MARKS, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2)), axis=1).view(np.int64)
+    bits = mix(ranks.astype(np.uint64)).reshape(MARKS, 32) & np.uint64(3)
+    return np.bitwise_or.reduce(bits << (np.arange(32, dtype=np.uint64) * np.uint64(2)), axis=1).view(np.int64)
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -109,7 +110,7 @@ def _estimate(x: str, y: str) -> Column:
         (F.bit_count((d := F.col(f"{x}.m{i}").bitwiseXOR(F.col(f"{y}.m{i}"))).bitwiseOR(F.shiftrightunsigned(d, 1)).bitwiseAND(F.lit(0x5555555555555555))) for i in range(MARKS)),
         F.lit(0),
     )
-    return (0.75 - odd / F.lit(float(BANDS * ROWS))) / 0.75
+    return (0.75 - odd / F.lit(float(WIDTH))) / 0.75
 
 
 def _rest(members: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
