@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(
-        docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).mapInArrow(_shingle_sets, "id long, shingles array<long>"),
+        docs.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).mapInArrow(_shingle_sets, "id long, shingles array<long>"),
         "shingle-sets",
     )
 
