@@ -50,49 +50,58 @@ def decode_payload(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(text).isNotNull()
-
-
 def envelope_schema(data_type: T.DataType = PERSON_DATA_SCHEMA) -> T.StructType:
     return T.StructType([T.StructField("data", data_type), T.StructField("metadata", METADATA_SCHEMA)])
 
 
-CORRUPT = "__corrupt"
+def _with_variants(data_type: T.DataType) -> T.DataType:
+    """The type with each text read as any JSON value, so that its own type can be told."""
+    if isinstance(data_type, T.StringType):
+        return T.VariantType()
+    if isinstance(data_type, T.StructType):
+        texts = (T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType for f in data_type)
+        return T.StructType([T.StructField(f.name, t) for f, t in zip(data_type, texts)])
+    return data_type
+
+
+def _texts_only(value: Column, data_type: T.StructType) -> Column:
+    """A struct read with ``_with_variants``, its texts null unless they are JSON strings."""
+
+    def field(f: T.StructField) -> Column:
+        v = value[f.name]
+        text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+        return (text if isinstance(f.dataType, T.StringType) else v).alias(f.name)
+
+    return F.when(value.isNotNull(), F.struct(*map(field, data_type)))
 
 
 def parse_envelopes(df: DataFrame, text_col: str = "payload", data_type: T.DataType = PERSON_DATA_SCHEMA) -> DataFrame:
     """Add ``parsed`` (payload is a JSON object), ``data`` and ``metadata``.
 
-    The JSON is parsed once: ``inline(array(struct(...)))`` yields a generator
-    node, so later filters on the parsed fields cannot be pushed below it and
-    re-evaluate ``from_json``. Spark flags malformed text, non-objects and
-    type errors alike as corrupt; only those few flagged rows are re-checked
-    with ``json_object_keys`` to tell a real object (whose bad fields read as
-    null) from text that is not one. Non-objects give null ``data`` and
-    ``metadata``.
+    A payload is read as the only element of an array, so text or a second object after it makes
+    it malformed; non-objects give null ``data`` and ``metadata``. A value of another JSON type than
+    its field's is null. With a string as ``data_type``, ``data`` is the text of the data object.
+
+    The JSON is parsed once: ``inline(array(struct(...)))`` yields a generator node, so later
+    filters on the parsed fields cannot be pushed below it and evaluate ``from_json`` again.
     """
     text = F.col(text_col)
-    schema = envelope_schema(data_type).add(T.StructField(CORRUPT, T.StringType()))
-    env = F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})
-    once = F.struct(env.alias("__env"))
-    out = df.select("*", F.inline(F.array(once)))
-    e = F.col("__env")
-    parsed = F.when(e.isNull(), F.lit(False)).when(e[CORRUPT].isNull(), F.lit(True)).otherwise(is_json_object(text))
-    # A second generator pins the object test to one evaluation per row.
-    out = out.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        e["data"].alias("__d"),
-        e["metadata"].alias("__m"),
-        F.inline(F.array(F.struct(parsed.alias("parsed")))),
+    schema = T.StructType([T.StructField("data", _with_variants(data_type)), T.StructField("metadata", _with_variants(METADATA_SCHEMA))])
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    out = df.select("*", F.inline(F.array(F.struct(found.alias("__found"))))).select(
+        *columns, F.when(F.size("__found") == 1, F.get("__found", F.lit(0))).alias("__only")
     )
-    return out.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        "parsed",
-        F.when(F.col("parsed"), F.col("__d")).alias("data"),
-        F.when(F.col("parsed"), F.col("__m")).alias("metadata"),
+    data = F.col("__only")["data"]
+    if isinstance(data_type, T.StringType):
+        data = F.when(F.schema_of_variant(data).startswith("OBJECT"), F.get_json_object(text, "$.data"))
+    elif isinstance(data_type, T.StructType):
+        data = _texts_only(data, data_type)
+    # A second generator keeps the typed fields to one evaluation per row.
+    typed = F.struct(
+        F.col("__only").isNotNull().alias("parsed"), data.alias("data"), _texts_only(F.col("__only")["metadata"], METADATA_SCHEMA).alias("metadata")
     )
+    return out.select(*columns, F.inline(F.array(typed)))
 
 
 def metadata_columns() -> list[Column]:

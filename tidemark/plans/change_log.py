@@ -102,7 +102,9 @@ def per_table_cdc_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = selection_rules(spark, tables_dir)
     parsed = parsed_records(load(spark, tables_dir, "change_records"), data_type=T.StringType())
     key_schema = T.StructType([T.StructField(f, T.LongType()) for f in sorted(set(SOURCE_KEYS.values()))])
-    keys = F.from_json(F.col("data"), key_schema)
+    # A generator keeps the three keys to one parse per row.
+    parsed = parsed.select("*", F.inline(F.array(F.struct(F.from_json(F.col("data"), key_schema).alias("keys")))))
+    keys = F.col("keys")
     key_expr = None
     for (s, t), field in SOURCE_KEYS.items():
         cond = (meta("schema-name") == s) & (meta("table-name") == t)

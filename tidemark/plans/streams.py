@@ -17,7 +17,7 @@ from tidemark.functions.envelope import CHANGE_OPERATIONS, normalized_operation
 from tidemark.functions.timefmt import iso_instant
 from tidemark.operators.changelog import meta, parsed_records
 from tidemark.operators.merge import latest_per_key
-from tidemark.session import new_work_dir
+from tidemark.session import is_folder, new_work_dir
 from tidemark.sources.change_table import ChangeTable
 from tidemark.functions.envelope import decode_payload
 from tidemark.sources.records import RECORD_SCHEMA, read_records_stream
@@ -55,7 +55,10 @@ TAP_SECONDS = 10.0
 
 
 def _records(spark: SparkSession, tables_dir: str, glob: str = RECORDS_FILE, max_files: int | None = None, **kw) -> DataFrame:
-    return read_records_stream(spark, tables_dir, glob, max_files_per_trigger=max_files, **kw)
+    """Stream the table, be it one file of the folder or a folder of its own with many part files."""
+    own = f"{tables_dir.rstrip('/')}/{glob}"
+    folder, name = (own, None) if is_folder(spark, own) else (tables_dir, glob)
+    return read_records_stream(spark, folder, name, max_files_per_trigger=max_files, **kw)
 
 
 def kept_rows_table(spark: SparkSession, root: str) -> ChangeTable:
