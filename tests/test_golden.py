@@ -94,10 +94,10 @@ def test_required_fields_empty_string_passes(spark, records_dir):
 
 # The four literal batches of a keyed table's lifecycle: load, upsert with a
 # new salary column, delete by key, and an upsert that adds pincode.
-LOAD = [("1", "Alice", 25), ("2", "Bob", 30), ("3", "Charlie", 35)]
-UPSERT = [("1", "Alice", 42, 50000.0), ("5", "Sam", 40, 60000.0), ("6", "Kenny", 60, 10000.0)]
-DELETE = [("6",)]
-EVOLVE = [("1", "Alice", 26, 50000.0, 75080), ("4", "David", 40, 60000.0, 70172)]
+LOAD = [("k1", "Maren", 31), ("k2", "Tobias", 27), ("k3", "Ines", 44)]
+UPSERT = [("k1", "Maren", 47, 5100.5), ("k5", "Oskar", 38, 4800.0), ("k6", "Lena", 52, 3900.25)]
+DELETE = [("k6",)]
+EVOLVE = [("k1", "Maren", 33, 5100.5, 1010), ("k4", "Pavel", 29, 4700.0, 2020)]
 BATCH_COLUMNS = {"load": "id,name,age", "upsert": "id,name,age,salary", "delete": "id", "evolve": "id,name,age,salary,pincode"}
 ROWS = {"load": LOAD, "upsert": UPSERT, "delete": DELETE, "evolve": EVOLVE}
 
@@ -121,8 +121,8 @@ def batches_dir(tmp_path, order):
     return str(folder)
 
 
-COMMON = {"2": ("Bob", 30, None, None), "3": ("Charlie", 35, None, None), "4": ("David", 40, 60000.0, 70172),
-          "5": ("Sam", 40, 60000.0, None)}
+COMMON = {"k2": ("Tobias", 27, None, None), "k3": ("Ines", 44, None, None), "k4": ("Pavel", 29, 4700.0, 2020),
+          "k5": ("Oskar", 38, 4800.0, None)}
 
 
 def table(df):
@@ -132,23 +132,23 @@ def table(df):
 @pytest.mark.parametrize(
     "order,job,key1",
     [
-        (("load", "upsert", "delete", "evolve"), staff.keyed_batch_upserts, ("Alice", 26, 50000.0, 75080)),
-        (("load", "upsert", "delete", "evolve"), staff.keyed_upsert_event_order, ("Alice", 42, 50000.0, None)),
-        (("load", "evolve", "upsert", "delete"), staff.keyed_batch_upserts, ("Alice", 42, 50000.0, None)),
-        (("load", "evolve", "upsert", "delete"), staff.keyed_upsert_event_order, ("Alice", 42, 50000.0, None)),
+        (("load", "upsert", "delete", "evolve"), staff.keyed_batch_upserts, ("Maren", 33, 5100.5, 1010)),
+        (("load", "upsert", "delete", "evolve"), staff.keyed_upsert_event_order, ("Maren", 47, 5100.5, None)),
+        (("load", "evolve", "upsert", "delete"), staff.keyed_batch_upserts, ("Maren", 47, 5100.5, None)),
+        (("load", "evolve", "upsert", "delete"), staff.keyed_upsert_event_order, ("Maren", 47, 5100.5, None)),
     ],
 )
 def test_keyed_lifecycle_in_both_orders_and_policies(spark, tmp_path, order, job, key1):
-    assert table(job(spark, batches_dir(tmp_path, order))) == {**COMMON, "1": key1}
+    assert table(job(spark, batches_dir(tmp_path, order))) == {**COMMON, "k1": key1}
 
 
 def test_commit_day_against_as_of(spark, tmp_path):
     folder = batches_dir(tmp_path, ("load", "upsert", "delete", "evolve"))
-    assert {r.id for r in staff.commit_day_rows(spark, folder, day="2025-03-03").collect()} == {"5"}
+    assert {r.id for r in staff.commit_day_rows(spark, folder, day="2025-03-03").collect()} == {"k5"}
     assert staff.commit_day_rows(spark, folder, day="2025-03-04").count() == 0
     as_of = table(staff.as_of_snapshot(spark, folder, upto="20250303235959999"))
-    assert set(as_of) == {"1", "2", "3", "5", "6"} and as_of["1"][1] == 42
+    assert set(as_of) == {"k1", "k2", "k3", "k5", "k6"} and as_of["k1"][1] == 47
     inc = {r.id: (r.deleted, r.age) for r in staff.incremental_read(spark, folder, begin="20250302120000000", end="20991231000000000").collect()}
-    assert inc == {"1": (False, 26), "4": (False, 40), "5": (False, 40), "6": (True, None)}
+    assert inc == {"k1": (False, 33), "k4": (False, 29), "k5": (False, 38), "k6": (True, None)}
     diff = {r.id: r.change for r in staff.version_diff(spark, folder, old="20250302120000000").collect()}
-    assert diff == {"1": "changed", "4": "added", "5": "added"}
+    assert diff == {"k1": "changed", "k4": "added", "k5": "added"}

@@ -68,8 +68,9 @@ def test_cdc_stream_restart_matches_batch_apply(spark, source, sf001, tmp_path):
     final = streams.cdc_stream_apply(spark, str(landing), root=root, glob="*.parquet", max_files=1)
     got = {r.id: (r.name, r.gender, r.time_stamp, r.changed_at.replace(tzinfo=timezone.utc)) for r in final.collect()}
     assert got == brute.cdc_apply(sf001)
-    quarantined = spark.read.parquet(f"{root}/quarantine").count()
-    assert quarantined == len(brute.quarantine(sf001))
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    assert quarantined.where("reason <> 'other_table'").count() == len(brute.quarantine(sf001))
+    assert quarantined.where("reason = 'other_table'").count() > 0
 
 
 def test_empty_batches_commit_nothing(spark, source, tmp_path):

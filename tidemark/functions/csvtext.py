@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, preceded by its comma: a quoted field ("" escapes a quote) or an unquoted run.
-FIELD_PATTERN = ',("(?:[^"]|"")*"|[^,]*)'
+# One field, preceded by its comma: runs without quotes or commas, and quoted runs, which may hold
+# commas. A quote that is never closed reaches to the end of the line.
+FIELD_PATTERN = ',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 NULL_MARKER = "\\N"
 BYTE_ORDER_MARK = "﻿"
 
@@ -32,7 +33,7 @@ def fields(line: Column) -> Column:
 
 
 def _value(x: Column) -> Column:
-    quoted = x.rlike('^".*"$') & (F.length(x) >= 2)
+    quoted = x.rlike('(?s)^".*"$') & (F.length(x) >= 2)
     inner = F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')
     return F.when(quoted, inner).when((x == "") | (x == F.lit(NULL_MARKER)), F.lit(None)).otherwise(x)
 

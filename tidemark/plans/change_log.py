@@ -29,18 +29,13 @@ from tidemark.functions.timefmt import utc_floor
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import load
 
-MAX_SELECTION_RULES = 10_000
-
 
 def selection_rules(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str]]:
     """The replication selection rules, as (schema_pattern, table_pattern, action).
 
-    Rules are configuration: a short list that becomes one filter expression.
-    Its size is checked before it is brought to the driver.
+    Rules are configuration that doesn't grow with the data: a short list that becomes one filter.
     """
     rules = load(spark, tables_dir, "selection_rules")
-    if rules.limit(MAX_SELECTION_RULES + 1).count() > MAX_SELECTION_RULES:
-        raise ValueError("too many selection rules for one filter expression")
     return [(r.schema_pattern, r.table_pattern, r.action) for r in rules.orderBy("rule_id").collect()]
 
 
@@ -130,16 +125,17 @@ def per_table_cdc_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     live = apply_changes(changes, ["schema_name", "table_name", "record_key"], change_order())
     out = new_work_dir(spark, "fanout")
-    live.select("schema_name", "table_name", "record_key", "data").write.partitionBy("schema_name", "table_name").parquet(out)
-    return spark.read.parquet(out).select("schema_name", "table_name", "record_key", "data")
+    rows = live.select("schema_name", "table_name", "record_key", "data")
+    rows.write.partitionBy("schema_name", "table_name").parquet(out)
+    return spark.read.schema(rows.schema).parquet(out).select("schema_name", "table_name", "record_key", "data")
 
 
 # Columns a person change needs to be applied: key, values, order and action.
 APPLY_COLUMNS = ("id", "name", "gender", "time_stamp", "changed_at", "sequence", "shard", "action")
 
 
-def classify_and_store(records: DataFrame, out: str, schema_name: str = "public", table_name: str = "person") -> None:
-    """Classify records once and store them as ``outcome=applied`` and ``outcome=ignored``.
+def classify_and_store(records: DataFrame, out: str, schema_name: str = "public", table_name: str = "person") -> DataFrame:
+    """Classify records once, store them and read them back as ``outcome=applied`` and ``outcome=ignored``.
 
     Applicable changes keep their change columns; ignored records keep their
     payload and the reason. One write, one parse: both outcomes come from the
@@ -148,15 +144,16 @@ def classify_and_store(records: DataFrame, out: str, schema_name: str = "public"
     from tidemark.operators.changelog import change_columns
 
     classified = classify_changes(parsed_records(records), schema_name, table_name)
-    relevant = classified.filter(F.col("reason").isNull() | (F.col("reason") != "other_table"))
     applied = F.col("reason").isNull()
-    relevant.select(
+    rows = classified.select(
         *RECORD_COLUMNS,
         *change_columns(("id", "name", "gender", "time_stamp")),
         "reason",
         F.when(~applied, F.col("payload")).alias("payload"),
         F.when(applied, F.lit("applied")).otherwise(F.lit("ignored")).alias("outcome"),
-    ).write.partitionBy("outcome").parquet(out)
+    )
+    rows.write.partitionBy("outcome").parquet(out)
+    return records.sparkSession.read.schema(rows.schema).parquet(out)
 
 
 def cdc_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,8 +163,8 @@ def cdc_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``outcome=ignored`` folder of the job's classified output.
     """
     out = new_work_dir(spark, "person-log")
-    classify_and_store(load(spark, tables_dir, "change_records"), out)
-    changes = spark.read.parquet(f"{out}/outcome=applied").select(*APPLY_COLUMNS)
+    classified = classify_and_store(load(spark, tables_dir, "change_records"), out)
+    changes = classified.filter("outcome = 'applied'").select(*APPLY_COLUMNS)
     live = apply_changes(changes, "id", change_order())
     return live.select("id", "name", "gender", "time_stamp", "changed_at")
 

@@ -117,7 +117,7 @@ def apply_change_log_stream(
     classified = classify_changes(parsed_records(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ignored = batch.filter(F.col("reason").isNotNull() & (F.col("reason") != "other_table"))
+        ignored = batch.filter(F.col("reason").isNotNull())
         ignored.select(*RECORD_COLUMNS, "reason", "payload").write.mode("overwrite").parquet(
             f"{quarantine_path}/batch_id={batch_id:020d}"
         )
