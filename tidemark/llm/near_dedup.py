@@ -134,7 +134,9 @@ def _rest(members: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
             & (F.col("x.component") != F.col("y.component"))
             & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
             & (100 * F.least("x.n_shingles", "y.n_shingles") >= PERCENT * F.greatest("x.n_shingles", "y.n_shingles"))
-            & (_estimate("x", "y") >= LEAST_ESTIMATE),
+            & (_estimate("x", "y") >= LEAST_ESTIMATE)
+            # Of all buckets that a pair shares, only the first lists it.
+            & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")),
         )
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
@@ -175,7 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
     links = stored(_confirmed(pairs, sets), "links")
-    marked = texts.select("id", "n_shingles", *(F.col("marks")[i].alias(f"m{i}") for i in range(MARKS)))
+    marked = texts.select("id", "n_shingles", "bands", *(F.col("marks")[i].alias(f"m{i}") for i in range(MARKS)))
     more = _confirmed(_rest(members.where("n > 2").drop("head", "n"), components(links), marked).join(pairs, ["a", "b"], "left_anti"), sets)
     found = components(links.unionByName(more))
 
