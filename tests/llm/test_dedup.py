@@ -1,12 +1,13 @@
 import hashlib
 import re
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
 from tidemark.llm.components import components
-from tidemark.llm.exact_dedup import drop_duplicates, duplicate_groups
+from tidemark.llm.exact_dedup import EXACT_GROUPS_SQL, drop_duplicates, duplicate_groups, exact_duplicates_job
 from tidemark.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 ROWS = [
@@ -38,6 +39,13 @@ def weak_digest(text):
     return F.substring(F.sha2(text, 256), 1, 0)
 
 
+def test_exact_groups_match_sql(spark, sf0001):
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{sf0001}/documents.parquet')")
+    want = connection.execute(EXACT_GROUPS_SQL).fetchall()
+    assert sorted(map(tuple, exact_duplicates_job(spark, sf0001).collect())) == sorted(want)
+
+
 @pytest.mark.parametrize("digest", [None, weak_digest])
 def test_exact_groups_match_brute_force(documents, digest):
     docs = documents(ROWS)

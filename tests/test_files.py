@@ -90,6 +90,14 @@ def test_partitioned_write_round_trip(spark, tables):
     assert got == sorted((tuple(utc(v) for v in r.values()) for r in src), key=repr)
 
 
+def test_partitioned_write_keeps_null_empty_and_case(spark, tmp_path):
+    rows = [(1, "M"), (2, "m"), (3, ""), (4, None), (5, "is-M")]
+    extracts.partitioned_write(spark.createDataFrame(rows, "id int, gender string"), str(tmp_path), "gender")
+    back = spark.read.schema("id int, gender string, gender_folder string").parquet(str(tmp_path))
+    assert sorted((r.id, r.gender) for r in back.collect()) == rows and len(list(tmp_path.glob("gender_folder=*"))) == 5
+    assert [r.id for r in extracts.rows_with(back, "gender", "M").collect()] == [1]
+
+
 def test_cluster_files_layout(spark, data_root):
     tables = f"{data_root}/sf0.01"
     rows = staff.cluster_files(spark, tables, rows_per_file=50)

@@ -27,7 +27,6 @@ def formatted(df):
     "job",
     [
         change_log.envelope_parse,
-        change_log.change_quarantine,
         change_log.required_fields_split,
         change_log.full_load_then_cdc,
         stream_monitor.table_statistics,
@@ -68,8 +67,8 @@ def test_gender_read_touches_only_its_folder(spark, sf001):
     from tidemark.session import new_work_dir
 
     path = new_work_dir(spark, "pruning")
-    extracts.partitioned_write(spark.read.parquet(f"{sf001}/person_extract.parquet"), path, ["gender"])
-    one = spark.read.parquet(path).filter(F.col("gender") == "M")
+    extracts.partitioned_write(spark.read.parquet(f"{sf001}/person_extract.parquet"), path, "gender")
+    one = extracts.rows_with(spark.read.parquet(path), "gender", "M")
     assert "PartitionFilters: [isnotnull(gender" in formatted(one)
     assert one.collect()
     plan = one._jdf.queryExecution().executedPlan()

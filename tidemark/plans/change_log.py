@@ -62,9 +62,12 @@ def required_fields_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """public.person records that cannot be applied, with the first reason."""
-    classified = classify_changes(parsed_records(load(spark, tables_dir, "change_records")))
-    return classified.filter(F.col("reason").isNotNull() & (F.col("reason") != "other_table")).select(
+    """public.person records that cannot be applied, with the first reason.
+
+    They are written to a folder of their own beside the applied changes and read back from it.
+    """
+    classified = classify_and_store(load(spark, tables_dir, "change_records"), new_work_dir(spark, "quarantine"))
+    return classified.filter((F.col("outcome") == "ignored") & (F.col("reason") != "other_table")).select(
         "sequence", "shard", "arrival_ts", "reason", "payload"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.lists import list_to_string
@@ -41,18 +41,26 @@ def conversations_list_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv(spark, path, rows.schema)
 
 
-def partitioned_write(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write Parquet laid out in one folder per value of ``partition_by``."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def folder_of(value: Column) -> Column:
+    """The folder value of a text: null has Spark's default folder, and empty text one of its own."""
+    return F.concat(F.lit("is-"), value)
+
+
+def partitioned_write(df: DataFrame, path: str, column: str) -> None:
+    """Write Parquet laid out in one folder per value of a text column, which the files keep too."""
+    df.withColumn(f"{column}_folder", folder_of(F.col(column))).write.mode("overwrite").partitionBy(f"{column}_folder").parquet(path)
+
+
+def rows_with(stored: DataFrame, column: str, value: str) -> DataFrame:
+    """The rows of one value of a table written by ``partitioned_write``, read from its folder alone."""
+    return stored.where(F.col(f"{column}_folder") == folder_of(F.lit(value)))
 
 
 def partitioned_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The person extract laid out in one folder per gender value, read back."""
     extract = load(spark, tables_dir, "person_extract")
     path = new_work_dir(spark, "person-by-gender")
-    partitioned_write(extract, path, ["gender"])
-    # Partition values are read as written: no type inference ('M' stays text, a
-    # null gender comes back as null from Spark's default-partition folder).
+    partitioned_write(extract, path, "gender")
     back = spark.read.schema(extract.schema).parquet(path)
     return back.select("id", "name", "gender", "time_stamp", "extracted_at")
 
