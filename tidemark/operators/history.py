@@ -169,14 +169,3 @@ def expire(history: DataFrame, keys: Sequence[str] | str, keep_from: str) -> Dat
     return history.withColumn("__next", nxt).filter(F.col("__next").isNull() | (F.col("__next") > F.lit(keep_from))).drop(
         "__next"
     )
-
-
-def committed_on(snapshot: DataFrame, day: str) -> DataFrame:
-    """Current rows last written on ``day`` ('yyyy-MM-dd'): not a read as of that day.
-
-    The day is checked to be a real date and matched as a commit-stamp prefix,
-    which Parquet can push down (unlike a substring comparison).
-    """
-    from tidemark.functions.timefmt import day_stamp
-
-    return snapshot.filter(F.col(COMMIT).startswith(F.lit(day_stamp(day))))

@@ -76,8 +76,3 @@ def apply_changes(
     """
     latest = latest_per_key(changes, keys, order_by)
     return latest.filter(F.col(action_col) != "delete")
-
-
-def stamp(df: DataFrame, commit_time: str, commit_col: str = "_commit_time") -> DataFrame:
-    """Stamp rows with the commit that writes them."""
-    return df.withColumn(commit_col, F.lit(commit_time))

@@ -8,17 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def require(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those with every column in ``cols`` non-null, and the rest.
-
-    The rejected rows get ``missing``: the null columns in ``cols`` order,
-    comma-separated. Empty strings count as present.
-    """
-    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
-    tagged = df.withColumn("missing", missing)
-    return tagged.filter(F.col("missing") == "").drop("missing"), tagged.filter(F.col("missing") != "")
-
-
 def values_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """True when every pair is equal, two nulls counting as equal."""
     out = F.lit(True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.envelope import (
-    metadata_columns,
+    flatten_envelopes,
     normalized_operation,
     operation_action,
     selection_predicate,
@@ -42,13 +42,7 @@ def selection_rules(spark: SparkSession, tables_dir: str) -> list[tuple[str, str
 def envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record decoded, parsed against the envelope schema and flattened."""
     parsed = parsed_records(load(spark, tables_dir, "change_records"))
-    return parsed.select(
-        "sequence",
-        "shard",
-        "parsed",
-        *[F.col("data")[f].alias(f) for f in ("id", "name", "gender", "time_stamp")],
-        *metadata_columns(),
-    )
+    return flatten_envelopes(parsed, keep=("sequence", "shard"))
 
 
 def required_fields_split(spark: SparkSession, tables_dir: str) -> DataFrame:

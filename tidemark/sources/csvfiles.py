@@ -44,8 +44,3 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by ``write_csv`` back with their schema."""
     return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
-
-
-def discover_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder with a header, inferring column types from the values."""
-    return spark.read.options(header="true", inferSchema="true").csv(path)

@@ -133,10 +133,6 @@ class VersionedTable:
         snaps = [s for s in self.snapshots() if upto is None or s <= upto]
         return snaps[-1] if snaps else None
 
-    def pending_commits(self) -> list[str]:
-        snap = self.latest_snapshot()
-        return [c for c in self.commits() if snap is None or c > snap]
-
     def read_snapshot(self, commit: str) -> DataFrame:
         return self.spark.read.schema(self.snapshot_schema).parquet(f"{self.snapshots_path}/at={commit}")
 
