@@ -164,6 +164,15 @@ def test_console_tap_shows_every_kept_row(spark, source, sf001):
     assert longest == max(len(n) for n in (brute.text_of((brute.obj((brute.parse(b)[1] or {}).get("data")) or {}).get("name")) for b in source.column("data").to_pylist()) if n)
 
 
+def test_console_tap_keeps_its_rows_in_shared_files(spark, source, sf001):
+    from tidemark.session import scratch_root
+
+    shown = streams.stream_console_tap(spark, sf001, seconds=1.0)
+    files = shown.inputFiles()
+    assert files and all(f"{scratch_root(spark)}/" in f for f in files)
+    assert shown.count() == kept_count(source)
+
+
 def test_batch_counts_cover_every_row(spark, source, tmp_path):
     landing = tmp_path / "landing"
     write_files(landing, chunks(source, 3))

@@ -97,10 +97,10 @@ def stream_console_tap(spark: SparkSession, tables_dir: str, seconds: float = TA
     table = kept_rows_table(spark, root)
     rows = J.kept_person_rows(parsed_records(_records(spark, tables_dir)))
     main = J.upsert_stream(rows, table, f"{root}/_checkpoints/upsert")
-    name = "tap_" + root.rsplit("-", 1)[-1]
-    J.tap(rows.select("id", "name", "gender", "time_stamp", "operation"), name, seconds)
+    shown = rows.select("id", "name", "gender", "time_stamp", "operation")
+    J.tap(shown, seconds, f"{root}/shown", f"{root}/_checkpoints/tap")
     J.wait_all(main)
-    return spark.table(name)
+    return spark.read.schema(shown.schema).parquet(f"{root}/shown")
 
 
 def raw_stream_archive(

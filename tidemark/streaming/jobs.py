@@ -129,19 +129,24 @@ def apply_change_log_stream(
     return _start(writer, trigger).start()
 
 
-def tap(rows: DataFrame, name: str, seconds: float, sink: str = "memory", drain: bool = True) -> StreamingQuery:
+def tap(
+    rows: DataFrame, seconds: float, path: str | None = None, checkpoint: str | None = None, drain: bool = True
+) -> StreamingQuery:
     """Show ``rows`` on a second debug sink for ``seconds`` of wall time, then stop it.
 
-    The memory sink keeps every value whole and is queryable as table
-    ``name``; the console sink prints untruncated. With ``drain`` the tap
-    finishes the records already available before it stops, so a slow first
-    micro-batch does not cut the shown rows short. The tap keeps no checkpoint
-    of its own beyond the run.
+    With ``path`` the executors write every value whole to Parquet files there,
+    however many rows pass. Without it the rows are printed untruncated on the
+    console, which takes each micro-batch through the driver and suits small
+    streams. With ``drain`` the tap finishes the records already available
+    before it stops, so a slow first micro-batch does not cut the shown rows
+    short.
     """
-    writer = rows.writeStream.queryName(name).outputMode("append").format(sink)
-    if sink == "console":
-        writer = writer.option("truncate", "false").option("numRows", 1 << 30)
-    query = writer.start()
+    trigger = {"processingTime": "0 seconds"}
+    if path is None:
+        writer = rows.writeStream.outputMode("append").format("console").option("truncate", "false").option("numRows", 1 << 30)
+        query = _start(writer, trigger).start()
+    else:
+        query = to_files(rows, path, checkpoint, trigger)
     query.awaitTermination(seconds)
     if drain and query.isActive:
         query.processAllAvailable()
