@@ -180,13 +180,16 @@ def decode_pieces(ids: list[int], pieces: Pieces) -> str:
 
 
 def _portions(text: str) -> Iterator[str]:
-    """A long text cut before spaces that follow another character, where no piece can span."""
+    """A long text cut before spaces that follow another character, where no piece can span.
+
+    A space that ends the text stays with the portion before it, as an empty portion has no pieces.
+    """
     start = 0
     while len(text) - start > PORTION:
         end = text.find(" ", start + PORTION)
         while end > 0 and text[end - 1] == " ":
             end = text.find(" ", end + 1)
-        if end < 0:
+        if end < 0 or end == len(text) - 1:
             break
         yield text[start:end]
         start = end + 1  # the space comes back before each portion
