@@ -25,14 +25,14 @@ from tidemark.llm.hashing import document_shingles, document_words, mix, portion
 
 #: Entries modulo 2**32 that tell texts apart.
 EXACT = 32
-#: Entries modulo 2**16 that tell how alike texts are.
+#: Entries modulo 2**32 that tell how alike texts are. They are written in 16 bits each if all of them fit.
 COUNTS = 128
 #: Words in a row that are counted together.
 TRIPLE = 3
 
 
 def paragraph_sums(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The sums of the vectors of all lines of each text, as (uint32 entries, uint16 entries)."""
+    """The sums of the vectors of all lines of each text, as (uint32 entries, int32 entries)."""
     sums = []
     for part in portions(list(texts)):
         lines = [t.split(b"\n") for t in texts[part]]
@@ -44,7 +44,7 @@ def paragraph_sums(texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]
         for text, a, b in zip(lines, ends, ends[1:]):
             digests = b"".join(hashlib.shake_128(line).digest(4 * EXACT) for line in text if line)
             exact = np.frombuffer(digests, "<u4").reshape(-1, EXACT).sum(axis=0, dtype=np.uint32)
-            counts = np.bincount(place[a:b], sign[a:b], COUNTS).astype(np.int64).astype(np.uint16)
+            counts = np.bincount(place[a:b], sign[a:b], COUNTS).astype(np.int64).astype(np.int32)
             sums.append((exact, counts))
     return sums
 
@@ -56,12 +56,14 @@ def combined(x: str, y: str, remove: bool = False) -> str:
 
 
 def _write(exact: np.ndarray, counts: np.ndarray) -> str:
-    return base64.b64encode(exact.astype("<u4").tobytes() + counts.astype("<u2").tobytes()).decode()
+    short = counts.astype("<i2")
+    return base64.b64encode(exact.astype("<u4").tobytes() + (short if (short == counts).all() else counts.astype("<i4")).tobytes()).decode()
 
 
 def _read(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     data = base64.b64decode(fingerprint)
-    return np.frombuffer(data, "<u4", EXACT), np.frombuffer(data, "<u2", offset=4 * EXACT)
+    width = (len(data) - 4 * EXACT) // COUNTS
+    return np.frombuffer(data, "<u4", EXACT), np.frombuffer(data, f"<i{width}", offset=4 * EXACT).astype(np.int32)
 
 
 def text_fingerprint(text: str | None) -> str:
@@ -72,7 +74,7 @@ def alike(x: str, y: str) -> float:
     """About the share of word triples that two texts have in common, from 0 to 1; 1 for equal fingerprints."""
     if x == y:
         return 1.0
-    a, b = (_read(f)[1].astype(np.int16).astype(np.float64) for f in (x, y))
+    a, b = (_read(f)[1].astype(np.float64) for f in (x, y))
     size = (a**2).sum() + (b**2).sum()
     return float(np.clip(2 * (a * b).sum() / size, 0, 1)) if size else 0.0
 
