@@ -236,6 +236,22 @@ def test_bounded_dedupe_state_drops_the_same_repeats(spark, source, tmp_path):
     assert sorted((r.shard, r.sequence) for r in rows) == sorted(pairs)
 
 
+def test_bounded_dedupe_keeps_old_records_that_are_read_late(spark, source, tmp_path):
+    from tidemark.sources.records import read_records_stream
+    from tidemark.streaming import jobs as J
+
+    by_arrival = source.sort_by([("arrival_ts", "descending")])
+    parts = [by_arrival.slice(i * by_arrival.num_rows // 3, by_arrival.num_rows // 3 + 1) for i in range(3)]
+    landing = tmp_path / "landing"
+    for part in [*parts, parts[0].slice(0, 30)]:
+        write_files(landing, [part])
+        stream = read_records_stream(spark, str(landing), "*.parquet")
+        J.wait_all(J.drop_redelivered(stream, str(tmp_path / "out"), str(tmp_path / "ck"), retention="1 hour"))
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    pairs = set(zip(source.column("shard").to_pylist(), source.column("sequence").to_pylist()))
+    assert sorted((r.shard, r.sequence) for r in rows) == sorted(pairs)
+
+
 def test_latest_start_skips_the_backlog(spark, source, tmp_path):
     from tidemark.sources.records import read_records_stream
     from tidemark.streaming import jobs as J

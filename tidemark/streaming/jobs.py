@@ -14,10 +14,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.envelope import decode_payload, parse_envelopes
 from tidemark.operators.changelog import RECORD_COLUMNS, change_columns, classify_changes, parsed_records
+from tidemark.session import path_exists
 from tidemark.sources.change_table import ChangeTable
 
 Trigger = dict
@@ -160,16 +162,31 @@ def drop_redelivered(
     """Append each record once per (shard, sequence), however late a repeat arrives.
 
     Without ``retention`` deduplication state is kept for every seen record.
-    With it (for example ``"24 hours"``, the stream's retention) state is
-    bounded by a watermark on ``arrival_ts``: redelivered copies carry their
-    original arrival time, so they fall within the retention of the first copy.
+    With it (for example ``"24 hours"``, the stream's retention) there is no
+    such state: each micro-batch is compared with the stored records that
+    arrived at most so long before or after its own, and writes its new ones to
+    ``<path>/batch=<n>``. Redelivered copies carry their original arrival time,
+    so they are found; a record seen for the first time is kept however old it is.
     """
+    keys = ["shard", "sequence"]
     if retention is None:
-        out = records.dropDuplicates(["shard", "sequence"])
-    else:
-        out = records.withWatermark("arrival_ts", retention).dropDuplicatesWithinWatermark(["shard", "sequence"])
-    writer = out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _start(writer, trigger).start(path)
+        return to_files(records.dropDuplicates(keys), path, checkpoint, trigger)
+    spark, reach = records.sparkSession, F.expr(f"INTERVAL {retention}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(keys)
+        if path_exists(spark, path):
+            span = batch.agg((F.min("arrival_ts") - reach).alias("since"), (F.max("arrival_ts") + reach).alias("until")).first()
+            arrived = F.col("arrival_ts")
+            near = arrived.isNull() | arrived.between(F.lit(span.since), F.lit(span.until))
+            # A replayed batch is not compared with what it wrote itself.
+            stored = spark.read.schema(T.StructType([*records.schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+            known = stored.where((F.col("batch") < batch_id) & near).select(F.col("shard").alias("s"), F.col("sequence").alias("q"))
+            new = new.join(known, F.col("shard").eqNullSafe(F.col("s")) & F.col("sequence").eqNullSafe(F.col("q")), "left_anti")
+        new.write.mode("overwrite").parquet(f"{path}/batch={batch_id:020d}")
+
+    writer = records.writeStream.foreachBatch(foreach_nonempty(write)).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger).start()
 
 
 def to_files(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
