@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 from pyspark.sql.window import Window
 
 from tidemark.sources.tables import load
@@ -127,6 +128,11 @@ def identify(text: Column, profiles: Profiles) -> Column:
     return named(text)
 
 
+@F.pandas_udf(BooleanType())
+def has_letters(texts: pd.Series) -> pd.Series:
+    return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype="bool")
+
+
 def held_out(doc_id: Column) -> Column:
     """The third of all documents that profiles are not learned from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 3 == 1
@@ -148,8 +154,12 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in a language, with all their columns.
 
     Texts without letters go, and those whose n-grams have next to nothing in common with any profile.
+    If no row has a language to learn from, there is no profile, and only texts without letters go.
     """
-    found = identify(F.col("text"), learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(has_letters("text"))
+    found = identify(F.col("text"), profiles)
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), found.alias("found"))
     return rows.where((F.col("found.lang") != UNKNOWN) & (F.col("found.likeness") >= LEAST_LIKENESS)).select("row.*")
 
