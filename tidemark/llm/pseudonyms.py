@@ -77,8 +77,14 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
+    """The country code stays; numbers with a single leading 0 are permuted among themselves."""
     country = re.match(r"\+(\d{1,3})\D", text)
-    return _number(text, key, "phone", len(country[1]) if country else 0, lambda d: 8 <= len(d) <= 15)
+
+    def national(digits: str) -> bool:
+        return digits[0] == "0" != digits[1]
+
+    own = national("".join(filter(str.isdigit, text)))
+    return _number(text, key, "phone", len(country[1]) if country else 0, lambda d: 8 <= len(d) <= 15 and national(d) == own)
 
 
 def _social_security(text: str, key: bytes) -> str | None:
@@ -139,6 +145,14 @@ def _mail(text: str, key: bytes) -> str | None:
     return "".join(reversed(made)) + dot + top
 
 
+#: Phone numbers with a leading 0 and no country code, of nine digits or more: in pairs, or an area code and the rest.
+#: Longer rows of pairs and groups inside longer numbers are none.
+NATIONAL_PHONE = (
+    r"(?<!\d[ .,/-])(?=0[1-9](?:[ ./-]{0,3}\d){7})(?:0[1-9]([ .-])\d\d(?:\1\d\d){3}(?!\1\d\d\b)"
+    r"|0[1-9](?: ?[/-] ?| )(?:\d{7,8}|\d{3} \d\d \d\d|\d{3,4} \d{3,4})"
+    r"|0[1-9]\d{1,4}(?: ?[/-] ?| )\d{2,4}(?:[ -]?\d{2,4}){1,3})"
+)
+
 #: Each kind's form and how it is checked and replaced, the more particular first.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
@@ -148,7 +162,8 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "ssn": (r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w]|-\d)", _social_security),
     "card": (r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)", _card),
     "phone": (
-        r"(?<![\w+(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}(?=[ .-]\d{3}[ .-]\d{4}))(?:[ .-]?\d{2,4}){2,4}(?![\w]|-\d)",
+        r"(?<![\w+(])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3}(?=[ .-]\d{3}[ .-]\d{4}))(?:[ .-]?\d{2,4}){2,4}"
+        rf"|{NATIONAL_PHONE})(?![\w]|-\d)",
         _phone,
     ),
 }
