@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 VALUES = ("name", "age", "salary", "pincode")
 
 
-def batches(tables_dir):
+def batches(tables_dir, tables=("staff_batches",)):
     out = {}
-    for r in pq.read_table(f"{tables_dir}/staff_batches.parquet").to_pylist():
+    for r in [r for t in tables for r in pq.read_table(f"{tables_dir}/{t}.parquet").to_pylist()]:
         out.setdefault(r["batch_id"], []).append(r)
     result = []
     for bid, rows in out.items():
@@ -37,10 +37,10 @@ def vals(r):
     return tuple(r[c] for c in VALUES)
 
 
-def keyed_history(tables_dir):
+def keyed_history(tables_dir, tables=("staff_batches",)):
     """(id, commit, deleted, values) for load/upsert/delete commits, plus the commit list."""
     table, hist, commits = {}, [], []
-    for commit, _bid, action, _cols, rows in batches(tables_dir):
+    for commit, _bid, action, _cols, rows in batches(tables_dir, tables):
         if action not in ("load", "upsert", "delete") or any(r["id"] is None for r in rows):
             continue
         commits.append(commit)

@@ -55,42 +55,59 @@ def envelope_schema(data_type: T.DataType = PERSON_DATA_SCHEMA) -> T.StructType:
 
 
 def _with_variants(data_type: T.DataType) -> T.DataType:
-    """The type with each text read as any JSON value, so that its own type can be told."""
+    """The type with each text in it read as any JSON value, so that its own type can be told."""
     if isinstance(data_type, T.StringType):
         return T.VariantType()
     if isinstance(data_type, T.StructType):
-        texts = (T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType for f in data_type)
-        return T.StructType([T.StructField(f.name, t) for f, t in zip(data_type, texts)])
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in data_type])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_variants(data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, _with_variants(data_type.valueType))
     return data_type
 
 
-def _texts_only(value: Column, data_type: T.StructType) -> Column:
-    """A struct read with ``_with_variants``, its texts null unless they are JSON strings."""
+def _texts_only(value: Column, data_type: T.DataType) -> Column:
+    """A value read with ``_with_variants``, each text in it null unless it is a JSON string."""
+    if isinstance(data_type, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(data_type, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*(_texts_only(value[f.name], f.dataType).alias(f.name) for f in data_type)))
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda v: _texts_only(v, data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return F.transform_values(value, lambda _, v: _texts_only(v, data_type.valueType))
+    return value
 
-    def field(f: T.StructField) -> Column:
-        v = value[f.name]
-        text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-        return (text if isinstance(f.dataType, T.StringType) else v).alias(f.name)
 
-    return F.when(value.isNotNull(), F.struct(*map(field, data_type)))
+def read_json(text: Column, data_type: T.DataType) -> Column:
+    """A JSON text as ``data_type``; whatever in it has another JSON type reads as null."""
+    return _texts_only(F.from_json(text, _with_variants(data_type)), data_type)
 
 
 def parse_envelopes(df: DataFrame, text_col: str = "payload", data_type: T.DataType = PERSON_DATA_SCHEMA) -> DataFrame:
     """Add ``parsed`` (payload is a JSON object), ``data`` and ``metadata``.
 
-    A payload is read as the only element of an array, so text or a second object after it makes
-    it malformed; non-objects give null ``data`` and ``metadata``. A value of another JSON type than
+    A payload is read as the only element of an array, so text or a second object after it makes it
+    malformed. What follows the array has to be found too, so a payload can't close the array itself.
+    Non-objects give null ``data`` and ``metadata``. A value of another JSON type than
     its field's is null. With a string as ``data_type``, ``data`` is the text of the data object.
 
     The JSON is parsed once: ``inline(array(struct(...)))`` yields a generator node, so later
     filters on the parsed fields cannot be pushed below it and evaluate ``from_json`` again.
     """
     text = F.col(text_col)
-    schema = T.StructType([T.StructField("data", _with_variants(data_type)), T.StructField("metadata", _with_variants(METADATA_SCHEMA))])
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    # A map's values stay the JSON texts that they are.
+    read_as = data_type if isinstance(data_type, T.MapType) else _with_variants(data_type)
+    schema = T.StructType([T.StructField("data", read_as), T.StructField("metadata", _with_variants(METADATA_SCHEMA))])
+    end = F.xxhash64(text).cast("string")  # no payload holds its own hash
+    wrapped = F.concat(F.lit('{"":['), text, F.lit('],"'), end, F.lit('":[]}'))
+    found = F.from_json(wrapped, T.MapType(T.StringType(), T.ArrayType(schema)), {"allowSingleQuotes": "false"})
     columns = [F.col(f"`{c}`") for c in df.columns]
+    only = F.get(F.map_values("__found"), F.lit(0))
+    ended = (F.size("__found") == 2) & (F.get(F.map_keys("__found"), F.lit(1)) == end)
     out = df.select("*", F.inline(F.array(F.struct(found.alias("__found"))))).select(
-        *columns, F.when(F.size("__found") == 1, F.get("__found", F.lit(0))).alias("__only")
+        *columns, F.when(ended & (F.size(only) == 1), F.get(only, F.lit(0))).alias("__only")
     )
     data = F.col("__only")["data"]
     if isinstance(data_type, T.StringType):

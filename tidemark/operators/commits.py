@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.merge import latest_per_key
@@ -113,39 +113,56 @@ def keyed_events(rows: DataFrame, value_cols: Sequence[str], key: str = "id", or
     return ev.select(COMMIT, "action", key, *[F.when(is_write, F.col("__w")[c]).alias(c) for c in value_cols])
 
 
-def version_history(batches: DataFrame, value_cols: Sequence[str], key: str = "id", order_col: str = "age") -> DataFrame:
-    """Row versions written or removed by the load, upsert and delete commits.
+def log_events(batches: DataFrame, value_cols: Sequence[str], key: str = "id", order_col: str = "age", upto: str | None = None) -> DataFrame:
+    """What the load, upsert and delete batches do to each key, one row per commit and key, from one scan.
+
+    Commits after ``upto`` are filtered out first. A batch with a null key is still among the events,
+    as its event without a key is what tells ``applied_commits`` that the batch was refused.
+    """
+    wanted = F.col("action").isin(*KEYED_ACTIONS)
+    if upto is not None:
+        wanted = wanted & (F.col("commit_time") <= upto)
+    rows = carried(batches.where(wanted), value_cols)
+    return keyed_events(rows.withColumnRenamed("commit_time", COMMIT), value_cols, key, order_col)
+
+
+def applied_commits(events: DataFrame, key: str = "id") -> DataFrame:
+    """One small row for each commit of ``log_events`` that was applied: ``commit_time`` and ``action``."""
+    commits = events.groupBy(F.col(COMMIT).alias("commit_time"), "action").agg(F.max(F.col(key).isNull()).alias("refused"))
+    return commits.where("NOT refused").drop("refused")
+
+
+def version_history(events: DataFrame, value_cols: Sequence[str], key: str = "id") -> DataFrame:
+    """Row versions written or removed by the commits of ``log_events``.
 
     Columns: key, ``_commit_time``, ``deleted`` and the value columns (null
     for removals). A delete of a key that is absent at the time is no version;
-    a load removes the live keys it does not write.
+    a load removes the live keys it does not write. The events are read twice,
+    the second time only for the list of commits: store them first.
     """
-    commits = accepted_commits(batches, KEYED_ACTIONS, key)
     w_commit = Window.orderBy("commit_time").rowsBetween(1, Window.unboundedFollowing)
-    next_load = commits.select(
+    next_load = applied_commits(events, key).select(
         F.col("commit_time").alias(COMMIT),
         F.min(F.when(F.col("action") == "load", F.col("commit_time"))).over(w_commit).alias("next_load"),
     )
-    rows = commit_rows(batches, value_cols, KEYED_ACTIONS, key, since_last_load=False)
-    events = keyed_events(rows, value_cols, key, order_col).join(next_load, COMMIT)
     w = Window.partitionBy(key).orderBy(COMMIT)
-    ev = events.select(
+    ev = events.join(next_load, COMMIT).select(
         "*",
         F.lead(COMMIT).over(w).alias("next_commit"),
         F.lag("action").over(w).alias("prev_action"),
         F.lag("next_load").over(w).alias("prev_next_load"),
     )
     is_write = F.col("action") != "delete"
-    writes = ev.filter(is_write).select(key, COMMIT, F.lit(False).alias("deleted"), *value_cols)
-    dropped_by_load = ev.filter(
-        is_write & F.col("next_load").isNotNull() & (F.col("next_commit").isNull() | (F.col("next_load") < F.col("next_commit")))
-    ).select(key, F.col("next_load").alias(COMMIT), F.lit(True).alias("deleted"))
-    removed = ev.filter(
-        (F.col("action") == "delete")
-        & F.coalesce(F.col("prev_action") != "delete", F.lit(False))
-        & (F.col("prev_next_load").isNull() | (F.col("prev_next_load") > F.col(COMMIT)))
-    ).select(key, COMMIT, F.lit(True).alias("deleted"))
-    return writes.unionByName(dropped_by_load, allowMissingColumns=True).unionByName(removed, allowMissingColumns=True)
+    ends_at_load = is_write & F.col("next_load").isNotNull() & (F.col("next_commit").isNull() | (F.col("next_load") < F.col("next_commit")))
+    removes = ~is_write & F.coalesce(F.col("prev_action") != "delete", F.lit(False)) & (F.col("prev_next_load").isNull() | (F.col("prev_next_load") > F.col(COMMIT)))
+
+    def version(at: Column, deleted: bool) -> Column:
+        values = (F.lit(None).cast(events.schema[c].dataType) if deleted else F.col(c) for c in value_cols)
+        return F.struct(at.alias(COMMIT), F.lit(deleted).alias("deleted"), *(v.alias(c) for v, c in zip(values, value_cols)))
+
+    # An event writes a version, removes one, or does nothing; a load may later end what it wrote.
+    versions = F.array(F.when(is_write, version(F.col(COMMIT), False)), F.when(ends_at_load, version(F.col("next_load"), True)), F.when(removes, version(F.col(COMMIT), True)))
+    return ev.select(key, F.inline(F.array_compact(versions)))
 
 
 def final_table(batches: DataFrame, value_cols: Sequence[str], key: str = "id", order_col: str = "age") -> DataFrame:
@@ -224,9 +241,3 @@ def latest_load(
         newest.select("batch_id", F.col("commit_time").alias(COMMIT)), "batch_id"
     )
     return precombine(rows.drop("batch_id"), [key], order_col).select(key, *value_cols, COMMIT)
-
-
-def commit_list(batches: DataFrame, actions: Sequence[str] = KEYED_ACTIONS, key: str = "id") -> DataFrame:
-    """Applied commits (one row each): ``commit_time`` and ``action``."""
-    return accepted_commits(batches, actions, key).select("commit_time", "action")
-

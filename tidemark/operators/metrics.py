@@ -31,10 +31,13 @@ def operation_counts(changes: DataFrame, group: Sequence[str], op: Column) -> Da
 
 
 def throughput(records: DataFrame, seconds: int = 1, limit_bytes: int = SHARD_WRITE_LIMIT_BYTES) -> DataFrame:
-    """Records and payload bytes per shard and UTC-aligned arrival window, flagged over the limit."""
+    """Records and payload bytes per shard and UTC-aligned arrival window, flagged over the limit.
+
+    ``records`` hold the length of their payload in ``bytes``; the payloads aren't needed.
+    """
     return (
         records.groupBy("shard", utc_floor(F.col("arrival_ts"), seconds).alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("data"), F.lit(0))).cast("bigint").alias("bytes"))
+        .agg(F.count(F.lit(1)).alias("records"), F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("bytes"))
         .withColumn("over_limit", F.col("bytes") > F.lit(limit_bytes * seconds))
     )
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.hashes import row_hashes
+
 
 def values_equal(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """True when every pair is equal, two nulls counting as equal."""
@@ -32,11 +34,35 @@ def reconcile(expected: DataFrame, actual: DataFrame, keys: Sequence[str], value
     return j.select(*keys, status.alias("status")).filter(F.col("status").isNotNull())
 
 
-def reconcile_counts(differences: DataFrame) -> DataFrame:
-    """One row with the number of missing, extra and different keys."""
-    return differences.agg(
-        *[F.count_if(F.col("status") == s).alias(s) for s in ("missing", "extra", "different")]
-    )
+def differing_groups(expected: DataFrame, actual: DataFrame, keys: Sequence[str], value_cols: Sequence[str], groups: int) -> list[int]:
+    """The groups of keys, by hash, whose rows are not the same on both sides.
+
+    Each side is reduced to one digest for each group within its own tasks, so no row is shuffled.
+    """
+
+    def digests(rows: DataFrame, side: str) -> DataFrame:
+        hashes = rows.select(key_group(keys, groups).alias("group"), *row_hashes([*keys, *value_cols]))
+        return hashes.groupBy("group").agg(F.struct(F.count("*"), F.bit_xor("h1"), F.bit_xor("h2")).alias(side))
+
+    both = digests(expected, "e").join(digests(actual, "a"), "group", "full_outer")
+    return sorted(r.group for r in both.where(~F.col("e").eqNullSafe(F.col("a"))).select("group").collect())
+
+
+def key_group(keys: Sequence[str], groups: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(groups))
+
+
+def reconcile_by_digest(
+    expected: DataFrame, actual: DataFrame, keys: Sequence[str], value_cols: Sequence[str], groups: int = 4096
+) -> DataFrame:
+    """The result of ``reconcile``, joining only rows of key groups whose digests differ.
+
+    Where two large tables mostly agree, next to nothing is shuffled. Both sides are read twice:
+    pass stored tables.
+    """
+    apart = differing_groups(expected, actual, keys, value_cols, groups)
+    sides = (df.where(key_group(keys, groups).isin(apart)) for df in (expected, actual))
+    return reconcile(*sides, keys, value_cols)
 
 
 def duplicate_key_flag(df: DataFrame, keys: Sequence[str], out: str = "duplicate_key") -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,8 +12,10 @@ from tidemark.functions.envelope import (
     flatten_envelopes,
     normalized_operation,
     operation_action,
+    read_json,
     selection_predicate,
 )
+from tidemark.functions.numbers import decimal_value
 from tidemark.functions.timefmt import iso_instant
 from tidemark.operators.changelog import (
     RECORD_COLUMNS,
@@ -25,10 +29,13 @@ from tidemark.operators.changelog import (
 )
 from tidemark.operators.merge import apply_changes, latest_per_key
 from tidemark.operators.ordered import max_before_in_key_order, next_in_key_order
+from tidemark.operators.quality import reconcile_by_digest
 from tidemark.functions.timefmt import utc_floor
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import load
 
+log = logging.getLogger(__name__)
+
 
 def selection_rules(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str]]:
     """The replication selection rules, as (schema_pattern, table_pattern, action).
@@ -226,6 +233,25 @@ def person_scd2_history(spark: SparkSession, tables_dir: str, bucket_seconds: in
     )
 
 
+def change_chain_breaks(spark: SparkSession, tables_dir: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Person changes that cannot follow the one before them, a sign of lost records.
+
+    An update or delete needs a person ('absent' otherwise), a load or insert needs none ('present').
+    """
+    changes = _distinct_person_changes(spark, tables_dir)
+    order = ["changed_at", "sequence", "shard"]
+    once = latest_per_key(changes, ["id", "payload_digest"], [F.col("sequence"), F.col("shard")], mode="min")
+    scanned = max_before_in_key_order(
+        once, ["id"], order, utc_floor(F.col("changed_at"), bucket_seconds), F.struct(*order, "operation"), out="previous"
+    ).withColumn("previous_operation", F.col("previous")["operation"])
+    exists = F.coalesce(F.col("previous_operation") != "delete", F.lit(False))
+    needs_person = F.col("operation").isin("update", "delete")
+    problem = F.when(needs_person & ~exists, F.lit("absent")).when(~needs_person & exists, F.lit("present"))
+    return scanned.select("shard", "sequence", "id", "operation", "previous_operation", "changed_at", problem.alias("problem")).where(
+        "problem IS NOT NULL"
+    )
+
+
 def ignored_stale_changes(spark: SparkSession, tables_dir: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Changes that arrived after a newer change of the same id had arrived."""
     changes = _distinct_person_changes(spark, tables_dir)
@@ -265,8 +291,8 @@ def full_load_then_cdc(spark: SparkSession, tables_dir: str, cutover: str = CUTO
     return full.unionByName(settled)
 
 
-def write_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reconcile the source extract with the rows the stream's full-load records built."""
+def verify_extract(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """The extract's keys that the stream's full-load records miss, add or alter; and how many of each there are."""
     parsed = parsed_records(load(spark, tables_dir, "change_records"))
     loads = parsed.filter(
         (meta("schema-name") == "public")
@@ -280,11 +306,23 @@ def write_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sequence",
         "shard",
     )
+    root = new_work_dir(spark, "verification")
     actual = latest_per_key(loads, "id", change_order()).select("id", "name", "gender", "time_stamp")
+    actual.write.parquet(f"{root}/loaded")
     expected = load(spark, tables_dir, "person_extract").select("id", "name", "gender", "time_stamp")
-    from tidemark.operators.quality import reconcile
+    loaded = spark.read.schema(actual.schema).parquet(f"{root}/loaded")
+    found = reconcile_by_digest(expected, loaded, ["id"], ["name", "gender", "time_stamp"])
+    counts = Observation("differences")
+    observed = found.observe(counts, *(F.count_if(F.col("status") == s).alias(s) for s in ("missing", "extra", "different")))
+    observed.write.parquet(f"{root}/differences")
+    return spark.read.schema(found.schema).parquet(f"{root}/differences"), counts.get
 
-    return reconcile(expected, actual, ["id"], ["name", "gender", "time_stamp"]).select("id", "status")
+
+def write_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile the source extract with the rows the stream's full-load records built; log the counts."""
+    differences, counts = verify_extract(spark, tables_dir)
+    log.info("extract keys missing: %(missing)d, extra: %(extra)d, different: %(different)d", counts)
+    return differences.select("id", "status")
 
 
 def replicated_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,7 +330,7 @@ def replicated_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = T.StructType(
         [
             T.StructField("order_no", T.LongType()),
-            T.StructField("amount", T.StringType()),
+            T.StructField("amount", T.VariantType()),
             T.StructField("status", T.StringType()),
         ]
     )
@@ -306,7 +344,7 @@ def replicated_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         & F.col("data")["order_no"].isNotNull()
     ).select(
         F.col("data")["order_no"].alias("order_no"),
-        F.col("data")["amount"].alias("amount"),
+        decimal_value(F.col("data")["amount"], "decimal(38,2)").alias("amount"),
         F.col("data")["status"].alias("status"),
         operation_action(meta("operation")).alias("action"),
         iso_instant(meta("timestamp")).alias("changed_at"),
@@ -314,10 +352,8 @@ def replicated_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "shard",
     )
     live = apply_changes(changes, "order_no", change_order())
-    number = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-    amount = F.when(F.col("amount").rlike(number), F.col("amount").try_cast("decimal(38,2)"))
     return live.groupBy("status").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum(amount).cast("decimal(38,2)").alias("amount_total")
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(38,2)").alias("amount_total")
     )
 
 
@@ -352,7 +388,7 @@ def evolve_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     holding = person.filter(F.coalesce(F.arrays_overlap(F.json_object_keys("data"), nested_keys), F.lit(False)))
     from tidemark.operators.evolution import conform
 
-    conformed = conform(holding.select("sequence", "shard", F.from_json("data", NESTED_PERSON_SCHEMA).alias("d")).select(
+    conformed = conform(holding.select("sequence", "shard", read_json(F.col("data"), NESTED_PERSON_SCHEMA).alias("d")).select(
         "sequence", "shard", "d.*"
     ), NESTED_PERSON_SCHEMA)
     return conformed.select("sequence", "shard", "id", "address", "phones", "prefs")
@@ -376,9 +412,8 @@ WHERE rn = 1
 
 def reconciliation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: how many extract keys the full-load records miss, add or alter."""
-    from tidemark.operators.quality import reconcile_counts
-
-    return reconcile_counts(write_verification(spark, tables_dir))
+    _, counts = verify_extract(spark, tables_dir)
+    return spark.createDataFrame([counts], "missing bigint, extra bigint, different bigint")
 
 
 def revived_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,28 +54,41 @@ def staff_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "staff_batches")
 
 
-def stored_table(spark: SparkSession, tables_dir: str, name: str) -> VersionedTable:
-    """Derive the staff history from the batch log and store it as a versioned table."""
+def stored_history(batches: DataFrame, name: str, upto: str | None = None) -> tuple[VersionedTable, DataFrame]:
+    """The staff history of a batch log, up to a commit, as a versioned table; and the list of its commits.
+
+    The log is scanned once and reduced to one event per commit and key. The events are stored beside
+    the history, which is derived from them.
+    """
+    spark = batches.sparkSession
     table = VersionedTable(spark, new_work_dir(spark, name), [KEY], STAFF_SCHEMA)
-    table.write_history(C.version_history(staff_batches(spark, tables_dir), VALUES))
-    return table
+    events = C.log_events(batches, VALUES, upto=upto)
+    events.write.parquet(f"{table.root}/events")
+    events = spark.read.schema(events.schema).parquet(f"{table.root}/events")
+    table.write_history(C.version_history(events, VALUES))
+    return table, C.applied_commits(events)
+
+
+def stored_table(spark: SparkSession, tables_dir: str, name: str, upto: str | None = None) -> VersionedTable:
+    """The staff history of the batch log as a versioned table."""
+    return stored_history(staff_batches(spark, tables_dir), name, upto)[0]
 
 
 def as_of_snapshot(spark: SparkSession, tables_dir: str, upto: str = AS_OF) -> DataFrame:
     """The staff table as it stood after the last commit at or before ``upto``."""
-    table = stored_table(spark, tables_dir, "staff-as-of")
+    table = stored_table(spark, tables_dir, "staff-as-of", upto)
     return table.read(upto=upto).select(*OUT)
 
 
 def incremental_read(spark: SparkSession, tables_dir: str, begin: str = RANGE_BEGIN, end: str = RANGE_END) -> DataFrame:
     """Latest state of every key changed by commits in ``(begin, end]``, deletions marked."""
-    table = stored_table(spark, tables_dir, "staff-incremental")
+    table = stored_table(spark, tables_dir, "staff-incremental", end)
     return H.incremental(table.history(), KEY, begin, end).select(KEY, "deleted", *VALUES, C.COMMIT)
 
 
 def change_feed(spark: SparkSession, tables_dir: str, begin: str = RANGE_BEGIN, end: str = RANGE_END) -> DataFrame:
     """Each change in ``(begin, end]`` with its kind and before/after images."""
-    table = stored_table(spark, tables_dir, "staff-feed")
+    table = stored_table(spark, tables_dir, "staff-feed", end)
     return H.change_feed(table.history(), KEY, VALUES, begin, end)
 
 
@@ -93,9 +106,8 @@ def version_diff(spark: SparkSession, tables_dir: str, old: str = DIFF_OLD) -> D
 
 def version_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live rows, total salary and mean age after every applied commit."""
-    batches = staff_batches(spark, tables_dir)
-    table = stored_table(spark, tables_dir, "staff-trend")
-    return H.trend(table.history(), C.commit_list(batches), KEY, "salary", "age")
+    table, commits = stored_history(staff_batches(spark, tables_dir), "staff-trend")
+    return H.trend(table.history(), commits, KEY, "salary", "age")
 
 
 def restore_version(spark: SparkSession, tables_dir: str, to: str = RESTORE_POINT, commit: str = RESTORE_COMMIT) -> DataFrame:
@@ -119,8 +131,8 @@ def read_old_version_new_schema(spark: SparkSession, tables_dir: str, upto: str
     so old files really lack the newer columns; the read supplies the newest
     schema and Parquet fills what a file lacks with nulls.
     """
-    batches = staff_batches(spark, tables_dir)
-    full = stored_table(spark, tables_dir, "staff-all-columns")
+    batches = staff_batches(spark, tables_dir).where(F.col("commit_time") <= upto)
+    full = stored_table(spark, tables_dir, "staff-all-columns", upto)
     table = VersionedTable(spark, new_work_dir(spark, "staff-schemas"), [KEY], STAFF_SCHEMA)
     # One row per commit: which columns its batch carried (metadata, a few rows).
     carried_by_commit: dict[str, list[str]] = {}
@@ -162,16 +174,14 @@ def bulk_insert_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_key_flag(base.unionByName(bulk), [KEY]).select(*OUT, "duplicate_key")
 
 
-def _snapshot_commit(batches: DataFrame, before: str) -> str | None:
-    commits = C.commit_list(batches).filter(F.col("commit_time") < F.lit(before))
-    return commits.agg(F.max("commit_time")).first()[0]
+def _snapshot_commit(commits: DataFrame, before: str) -> str | None:
+    return commits.filter(F.col("commit_time") < F.lit(before)).agg(F.max("commit_time")).first()[0]
 
 
 def merge_on_read_snapshot(spark: SparkSession, tables_dir: str, before: str = SNAPSHOT_BEFORE) -> DataFrame:
     """Snapshot at the last commit before ``before``; later commits merged at read time."""
-    batches = staff_batches(spark, tables_dir)
-    table = stored_table(spark, tables_dir, "staff-mor")
-    snap = _snapshot_commit(batches, before)
+    table, commits = stored_history(staff_batches(spark, tables_dir), "staff-mor")
+    snap = _snapshot_commit(commits, before)
     if snap is not None:
         table.write_snapshot(snap)
     return table.read().select(*OUT)
@@ -179,9 +189,8 @@ def merge_on_read_snapshot(spark: SparkSession, tables_dir: str, before: str = S
 
 def compact_table(spark: SparkSession, tables_dir: str, before: str = SNAPSHOT_BEFORE) -> DataFrame:
     """Fold the commits pending after the snapshot into a new snapshot and read it."""
-    batches = staff_batches(spark, tables_dir)
-    table = stored_table(spark, tables_dir, "staff-compact")
-    snap = _snapshot_commit(batches, before)
+    table, commits = stored_history(staff_batches(spark, tables_dir), "staff-compact")
+    snap = _snapshot_commit(commits, before)
     if snap is not None:
         table.write_snapshot(snap)
     last = table.compact()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.timefmt import iso_instant, utc_day
-from tidemark.operators.changelog import meta, parsed_records
+from tidemark.operators.changelog import is_data_record, meta, parsed_records
 from tidemark.operators.metrics import distinct_records, hot_keys, lag_seconds, operation_counts, throughput
+from tidemark.session import new_work_dir
 from tidemark.sources.tables import load
 
 LATE_AFTER_SECONDS = 300
@@ -17,11 +18,13 @@ QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Sketches of 2**14 registers estimate within 1 % or so, in 16 KB at most.
+SKETCH_PRECISION = 14
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records with redeliveries removed (for jobs that do not parse)."""
-    return distinct_records(load(spark, tables_dir, "change_records"))
+def _records(spark: SparkSession, tables_dir: str, *columns: str | Column) -> DataFrame:
+    """Columns of the raw records with redeliveries removed, for jobs that do not parse; payloads stay where they are."""
+    return distinct_records(load(spark, tables_dir, "change_records").select("shard", "sequence", *columns))
 
 
 def _parsed(spark: SparkSession, tables_dir: str, data_type: T.DataType | None = None) -> DataFrame:
@@ -31,7 +34,7 @@ def _parsed(spark: SparkSession, tables_dir: str, data_type: T.DataType | None =
     return parsed_records(records) if data_type is None else parsed_records(records, data_type=data_type)
 
 
-def _text_source() -> F.Column:
+def _text_source() -> Column:
     return meta("schema-name").isNotNull() & meta("table-name").isNotNull()
 
 
@@ -47,12 +50,12 @@ def table_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and bytes per shard and second of arrival, flagged above the write limit."""
-    return throughput(_records(spark, tables_dir)).select("shard", "window_start", "records", "bytes", "over_limit")
+    return throughput(_records(spark, tables_dir, "arrival_ts", F.octet_length("data").alias("bytes"))).select("shard", "window_start", "records", "bytes", "over_limit")
 
 
 def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten partition keys carrying the most records."""
-    return hot_keys(_records(spark, tables_dir), 10)
+    return hot_keys(_records(spark, tables_dir, "partition_key"), 10)
 
 
 def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,6 +102,36 @@ def distinct_keys_changed_approx(spark: SparkSession, tables_dir: str) -> DataFr
     ).agg(F.approx_count_distinct("partition_key", DISTINCT_RSD).alias("approx_keys"))
 
 
+def key_sketches(records: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """One small summary of the keys that each source table changed on each UTC day: schema_name, table_name, day, keys.
+
+    ``keys`` is a HyperLogLog sketch. Sketches merge without counting a key twice, so estimates over
+    any span of days, or over several tables, need no record again.
+    """
+    at = iso_instant(meta("timestamp"))
+    changes = parsed_records(records).where(_text_source() & is_data_record() & at.isNotNull())
+    return changes.groupBy(
+        meta("schema-name").alias("schema_name"), meta("table-name").alias("table_name"), utc_day(at).alias("day")
+    ).agg(F.hll_sketch_agg("partition_key", precision).alias("keys"))
+
+
+def trailing_active_keys(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Estimated distinct keys per source table over the last ``days`` days and since the start, for each day with records."""
+    path = new_work_dir(spark, "key-sketches")
+    key_sketches(load(spark, tables_dir, "change_records")).write.parquet(path)
+    sketches = spark.read.parquet(path)
+    # At most one row for each table and day from here on.
+    table = ["schema_name", "table_name"]
+    reaches = F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1)))
+    recent = sketches.select(*table, "keys", reaches.alias("day")).groupBy(*table, "day").agg(F.hll_union_agg("keys").alias("recent"))
+    to_date = F.hll_union_agg("keys").over(Window.partitionBy(*table).orderBy("day"))
+    return (
+        sketches.select(*table, "day", to_date.alias("all"))
+        .join(recent, [*table, "day"])
+        .select(*table, "day", F.hll_sketch_estimate("recent").alias(f"keys_{days}_days"), F.hll_sketch_estimate("all").alias("keys_to_date"))
+    )
+
+
 def transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source transaction: changes, tables touched, first and last change time."""
     parsed = _parsed(spark, tables_dir)

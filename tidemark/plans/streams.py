@@ -22,8 +22,10 @@ from tidemark.sources.change_table import ChangeTable
 from tidemark.functions.envelope import decode_payload
 from tidemark.sources.records import RECORD_SCHEMA, read_records_stream
 from tidemark.streaming import jobs as J
+from tidemark.streaming.windows import Aggregate, SlidingWindows
 
 RECORDS_FILE = "change_records.parquet"
+RESUMED_FILE = "resumed_records.parquet"
 KEPT_SCHEMA = T.StructType(
     [
         T.StructField("id", T.IntegerType()),
@@ -54,10 +56,10 @@ STREAM_START = dt.datetime(2025, 3, 8, tzinfo=dt.timezone.utc)
 TAP_SECONDS = 10.0
 
 
-def _records(spark: SparkSession, tables_dir: str, glob: str = RECORDS_FILE, max_files: int | None = None, **kw) -> DataFrame:
-    """Stream the table, be it one file of the folder or a folder of its own with many part files."""
-    own = f"{tables_dir.rstrip('/')}/{glob}"
-    folder, name = (own, None) if is_folder(spark, own) else (tables_dir, glob)
+def stream_table(spark: SparkSession, tables_dir: str, glob: str = RECORDS_FILE, max_files: int | None = None, **kw) -> DataFrame:
+    """Stream the tables that match ``glob``, be they single files or folders with many part files."""
+    root = tables_dir.rstrip("/")
+    folder, name = (f"{root}/{glob}", None) if is_folder(spark, f"{root}/{RECORDS_FILE}") else (root, glob)
     return read_records_stream(spark, folder, name, max_files_per_trigger=max_files, **kw)
 
 
@@ -71,11 +73,33 @@ def stream_to_keyed_table(
     """The live job: parse, drop incomplete rows, upsert by id ordered by time_stamp."""
     root = root or new_work_dir(spark, "stream-upsert")
     table = kept_rows_table(spark, root)
-    rows = J.kept_person_rows(parsed_records(_records(spark, tables_dir, glob, max_files)))
+    rows = J.kept_person_rows(parsed_records(stream_table(spark, tables_dir, glob, max_files)))
     J.wait_all(J.upsert_stream(rows, table, f"{root}/_checkpoints/upsert"))
     return table.read().select("id", "name", "gender", "time_stamp", "operation")
 
 
+def stream_restart_equivalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table after a stop and restart between two tables of records, compared with a run without a stop.
+
+    An id that only one run has would be listed with ``same_as_uninterrupted`` false.
+    """
+    root, both = new_work_dir(spark, "stream-restart"), f"{{{RECORDS_FILE},{RESUMED_FILE}}}"
+    once = stream_to_keyed_table(spark, tables_dir, f"{root}/once", both)
+    first = stream_to_keyed_table(spark, tables_dir, f"{root}/restarted", RECORDS_FILE)
+    first.write.parquet(f"{root}/at_stop")
+    restarted = stream_to_keyed_table(spark, tables_dir, f"{root}/restarted", both)
+
+    row = F.struct("name", "gender", "time_stamp", "operation")
+    runs = restarted.select("id", row.alias("row")).join(once.select("id", row.alias("other")), "id", "full_outer")
+    stopped = spark.read.schema(first.schema).parquet(f"{root}/at_stop").select("id", row.alias("before"))
+    return runs.join(stopped, "id", "left").select(
+        "id",
+        "row.*",
+        (~F.col("row").eqNullSafe(F.col("before"))).alias("changed_after_restart"),
+        F.col("row").eqNullSafe(F.col("other")).alias("same_as_uninterrupted"),
+    )
+
+
 def change_log_table(spark: SparkSession, root: str) -> ChangeTable:
     return ChangeTable(spark, f"{root}/table", ["id"], ["changed_at", "sequence", "shard"], CHANGE_SCHEMA)
 
@@ -86,7 +110,7 @@ def cdc_stream_apply(
     """The person change-log apply as a restartable stream; ignored records quarantined."""
     root = root or new_work_dir(spark, "stream-cdc")
     table = change_log_table(spark, root)
-    query = J.apply_change_log_stream(_records(spark, tables_dir, glob, max_files), table, f"{root}/quarantine", f"{root}/_checkpoints/cdc")
+    query = J.apply_change_log_stream(stream_table(spark, tables_dir, glob, max_files), table, f"{root}/quarantine", f"{root}/_checkpoints/cdc")
     J.wait_all(query)
     return table.read().select("id", "name", "gender", "time_stamp", "changed_at")
 
@@ -95,7 +119,7 @@ def stream_console_tap(spark: SparkSession, tables_dir: str, seconds: float = TA
     """The parsed, filtered stream shown on a second sink beside the main job, then stopped."""
     root = new_work_dir(spark, "stream-tap")
     table = kept_rows_table(spark, root)
-    rows = J.kept_person_rows(parsed_records(_records(spark, tables_dir)))
+    rows = J.kept_person_rows(parsed_records(stream_table(spark, tables_dir)))
     main = J.upsert_stream(rows, table, f"{root}/_checkpoints/upsert")
     shown = rows.select("id", "name", "gender", "time_stamp", "operation")
     J.tap(shown, seconds, f"{root}/shown", f"{root}/_checkpoints/tap")
@@ -108,7 +132,7 @@ def raw_stream_archive(
 ) -> DataFrame:
     """Every payload archived unparsed as JSON lines with one text field, ``record``."""
     root = root or new_work_dir(spark, "archive")
-    J.wait_all(J.archive_raw(_records(spark, tables_dir, glob, max_files), f"{root}/archive", f"{root}/_checkpoints/archive"))
+    J.wait_all(J.archive_raw(stream_table(spark, tables_dir, glob, max_files), f"{root}/archive", f"{root}/_checkpoints/archive"))
     return spark.read.schema("record string").json(f"{root}/archive")
 
 
@@ -132,7 +156,7 @@ def drop_redelivered_records(
 ) -> DataFrame:
     """Each (shard, sequence) record once, however often the stream delivered it."""
     root = root or new_work_dir(spark, "dedupe")
-    J.wait_all(J.drop_redelivered(_records(spark, tables_dir, glob, max_files), f"{root}/records", f"{root}/_checkpoints/dedupe"))
+    J.wait_all(J.drop_redelivered(stream_table(spark, tables_dir, glob, max_files), f"{root}/records", f"{root}/_checkpoints/dedupe"))
     return spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/records")
 
 
@@ -146,7 +170,7 @@ def stream_from_latest(
 ) -> DataFrame:
     """Records that arrived after ``start``; the start is fixed at first run and kept on restart."""
     root = root or new_work_dir(spark, "from-start")
-    stream = _records(spark, tables_dir, glob, max_files, start=start, start_marker=f"{root}/_checkpoints/start_position")
+    stream = stream_table(spark, tables_dir, glob, max_files, start=start, start_marker=f"{root}/_checkpoints/start_position")
     J.wait_all(J.to_files(stream.select("sequence", "shard", "arrival_ts"), f"{root}/records", f"{root}/_checkpoints/stream"))
     return spark.read.schema("sequence bigint, shard int, arrival_ts timestamp").parquet(f"{root}/records")
 
@@ -154,7 +178,7 @@ def stream_from_latest(
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of every micro-batch of the change stream."""
     root = new_work_dir(spark, "batch-counts")
-    J.wait_all(J.count_batches(_records(spark, tables_dir), f"{root}/counts", f"{root}/_checkpoints/counts"))
+    J.wait_all(J.count_batches(stream_table(spark, tables_dir), f"{root}/counts", f"{root}/_checkpoints/counts"))
     return spark.read.parquet(f"{root}/counts").select("batch_id", "rows")
 
 
@@ -174,12 +198,10 @@ def person_change_stream(records: DataFrame) -> DataFrame:
 
 def stream_window_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person changes per operation in 10-minute windows of change time, late records counted."""
-    root = new_work_dir(spark, "windows")
-    changes = person_change_stream(_records(spark, tables_dir))
-    J.wait_all(J.windowed_counts(changes, "changed_at", "10 minutes", ["operation"], f"{root}/counts", f"{root}/_checkpoints/w"))
-    return J.read_windowed_counts(spark, f"{root}/counts", ["operation"]).select(
-        "window_start", "window_end", "operation", "changes"
-    )
+    root, ten_minutes = new_work_dir(spark, "windows"), dt.timedelta(minutes=10)
+    windows = SlidingWindows(f"{root}/windows", ten_minutes, ten_minutes, [Aggregate("changes", "count")], ["operation"])
+    J.wait_all(windows.follow(person_change_stream(stream_table(spark, tables_dir)), "changed_at", f"{root}/_checkpoints/w"))
+    return windows.read(spark)
 
 
 KNOWN_PERSON_FIELDS = ("id", "name", "gender", "time_stamp")
@@ -192,7 +214,7 @@ def evolve_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     that appeared later read null for rows written before them.
     """
     root = new_work_dir(spark, "evolve")
-    parsed = parsed_records(_records(spark, tables_dir), data_type=T.MapType(T.StringType(), T.StringType()))
+    parsed = parsed_records(stream_table(spark, tables_dir), data_type=T.MapType(T.StringType(), T.StringType()))
     op = normalized_operation(meta("operation"))
     ts = iso_instant(meta("timestamp"))
     changes = parsed.filter(

@@ -75,6 +75,14 @@ class CommitWriter:
             return
         register_path(self.spark, path, self.catalog_name, self.schema)
 
+    def all_versions(self) -> DataFrame:
+        """The rows of every version, with the commit that it was written at in ``at``."""
+        schema = T.StructType([*self.schema.fields, T.StructField("at", T.StringType())])
+        paths = [self.version_path(c) for c in self.finished_versions()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/versions").parquet(*paths)
+
     def finished_versions(self) -> list[str]:
         """Commits whose version folder was written completely (it holds ``_SUCCESS``)."""
         names = list_dir_names(self.spark, f"{self.root}/versions")

@@ -15,6 +15,7 @@ the history alone defines the table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ class VersionedTable:
             [*key_fields, T.StructField("deleted", T.BooleanType()), *value_fields, T.StructField(COMMIT, T.StringType())]
         )
         self.snapshot_schema = T.StructType([*key_fields, *value_fields, T.StructField(COMMIT, T.StringType())])
-        self._created: list[str] = []
+        self._written_snapshots: list[str] = []
 
     @property
     def history_path(self) -> str:
@@ -82,6 +83,7 @@ class VersionedTable:
         state.select(*[f.name for f in self.snapshot_schema.fields]).write.mode("overwrite").parquet(
             f"{self.snapshots_path}/at={commit}"
         )
+        self._written_snapshots.append(commit)
 
     def compact(self) -> str | None:
         """Fold all pending commits into a new snapshot; returns its commit."""
@@ -93,29 +95,30 @@ class VersionedTable:
     def expire(self, keep_from: str) -> None:
         """Remove versions no read at or after ``keep_from`` needs.
 
-        Only commit folders at or before ``keep_from`` can lose versions. The
-        kept versions of those folders are staged, the folders replaced, and
-        snapshots older than the retention point dropped.
+        Only commit folders at or before ``keep_from`` can lose versions. What they keep is complete in
+        a staging folder before any of them is replaced, and nothing is removed but by replacing it, so
+        a run that stops midway loses nothing and can be repeated. A folder that loses all its versions
+        keeps one row without a state, which reads leave out. Snapshots before the retention point are
+        no longer needed either; those that this table object wrote are deleted.
         """
         old = [c for c in self.commits() if c <= keep_from]
         if not old:
             return
         kept = H.expire(self.history(), self.keys, keep_from).filter(F.col(COMMIT) <= F.lit(keep_from))
-        staging = f"{self.root}/_staging/expire-{keep_from}"
-        kept.write.mode("overwrite").partitionBy(COMMIT).parquet(staging)
-        for c in old:
-            remove_own_path(self.spark, f"{self.history_path}/{COMMIT}={c}")
+        marks = self.spark.createDataFrame([(c,) for c in old], f"{COMMIT} string")
+        staging = f"{self.root}/_staging/expire-{keep_from}-{uuid.uuid4().hex[:8]}"
+        kept.unionByName(marks, allowMissingColumns=True).write.partitionBy(COMMIT).parquet(staging)
         self.write_history(self.spark.read.schema(self.history_schema).parquet(staging))
         remove_own_path(self.spark, staging)
-        for s in self.snapshots():
-            if s < keep_from:
-                remove_own_path(self.spark, f"{self.snapshots_path}/at={s}")
+        for s in [s for s in self._written_snapshots if s < keep_from]:
+            remove_own_path(self.spark, f"{self.snapshots_path}/at={s}")
+            self._written_snapshots.remove(s)
 
     # -- reading -----------------------------------------------------------
     def history(self) -> DataFrame:
         if not path_exists(self.spark, self.history_path):
             return self.spark.createDataFrame([], self.history_schema)
-        return self.spark.read.schema(self.history_schema).parquet(self.history_path)
+        return self.spark.read.schema(self.history_schema).parquet(self.history_path).where("deleted IS NOT NULL")
 
     def commits(self) -> list[str]:
         return [n.split("=", 1)[1] for n in list_dir_names(self.spark, self.history_path) if n.startswith(f"{COMMIT}=")]

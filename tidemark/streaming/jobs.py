@@ -157,20 +157,17 @@ def tap(
 
 
 def drop_redelivered(
-    records: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None, retention: str | None = None
+    records: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None, retention: str = "24 hours"
 ) -> StreamingQuery:
     """Append each record once per (shard, sequence), however late a repeat arrives.
 
-    Without ``retention`` deduplication state is kept for every seen record.
-    With it (for example ``"24 hours"``, the stream's retention) there is no
-    such state: each micro-batch is compared with the stored records that
-    arrived at most so long before or after its own, and writes its new ones to
-    ``<path>/batch=<n>``. Redelivered copies carry their original arrival time,
-    so they are found; a record seen for the first time is kept however old it is.
+    No state is kept: each micro-batch is compared with the stored records that
+    arrived at most ``retention`` before or after its own, and writes its new
+    ones to ``<path>/batch=<n>``. Redelivered copies carry their original
+    arrival time, so they are found; a record seen for the first time is kept
+    however old it is.
     """
     keys = ["shard", "sequence"]
-    if retention is None:
-        return to_files(records.dropDuplicates(keys), path, checkpoint, trigger)
     spark, reach = records.sparkSession, F.expr(f"INTERVAL {retention}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -208,39 +205,6 @@ def count_batches(records: DataFrame, path: str, checkpoint: str, trigger: Trigg
     return _start(writer, trigger).start()
 
 
-def windowed_counts(
-    changes: DataFrame,
-    time_col: str,
-    size: str,
-    by: Sequence[str],
-    path: str,
-    checkpoint: str,
-    dedupe_on: Sequence[str] = ("shard", "sequence"),
-    trigger: Trigger | None = None,
-) -> StreamingQuery:
-    """Count changes per tumbling window of ``time_col`` and ``by``, late records included.
-
-    Each micro-batch's partial counts are written to its own folder
-    (idempotent on replay); the result is their sum, so a record counts in its
-    window however late it arrives and no aggregation state grows with time.
-    """
-    distinct = changes.dropDuplicates(list(dedupe_on))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(F.window(time_col, size).alias("w"), *by).agg(F.count(F.lit(1)).alias("changes"))
-        partial.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *by, "changes"
-        ).write.mode("overwrite").parquet(f"{path}/batch={batch_id:020d}")
-
-    writer = distinct.writeStream.foreachBatch(foreach_nonempty(write)).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger).start()
-
-
-def read_windowed_counts(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:
-    partials = spark.read.parquet(path)
-    return partials.groupBy("window_start", "window_end", *by).agg(F.sum("changes").cast("bigint").alias("changes"))
-
-
 def wait_all(*queries: StreamingQuery) -> None:
     for q in queries:
         q.awaitTermination()
@@ -261,13 +225,16 @@ def evolving_stream(
     ``changes`` carries the data object as a map of field name to JSON text.
     Each micro-batch lists its field names (a handful of distinct values),
     widens the batch with the new ones and appends it; reads merge the
-    per-batch schemas, so earlier rows read null in the new columns.
+    per-batch schemas, so earlier rows read null in the new columns. A field
+    named like a column that all changes have, whatever its case, gets the
+    prefix ``data_``.
     """
+    fixed = {c.lower() for c in changes.columns if c != "fields"}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         names = [r[0] for r in batch.select(F.explode(F.map_keys("fields"))).distinct().collect()]
         extra = sorted(n for n in names if n not in known)
-        cols = [F.col("fields")[n].alias(n) for n in extra]
+        cols = [F.col("fields")[n].alias(f"data_{n}" if n.lower() in fixed else n) for n in extra]
         batch.select(*[c for c in batch.columns if c != "fields"], *cols).write.mode("overwrite").parquet(
             f"{path}/batch={batch_id:020d}"
         )
