@@ -7,12 +7,16 @@ lacks are encoded, each once, and their counts are appended to it.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,44 +26,94 @@ from tidemark.sources.tables import load
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
 #: Most tokens of a document that fits a training sequence.
 LIMIT = 2048
-#: Words whose counts a worker remembers.
+#: Words, and parts of words, whose counts a worker remembers.
 REMEMBERED = 400_000
+#: Words of ASCII and composed Latin letters only. Normalising changes nothing in them but capitals.
+LATIN = re.compile("[!-~\u00c0-\u012f\u0131-\u024f]+")
 
 
-@cache
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
+class WordCounter:
+    """The tokens of texts, for tokenizers that part a text at white space and drop it.
 
-@cache
-def _word_counts(definition: str) -> dict[bytes, int]:
-    return {}
+    Such a text has the tokens of its words, so each distinct word is encoded once. Where the
+    tokenizer's definition says how it parts a word, most words are parted here and their parts
+    looked up in its model, which skips the work that the library does to keep track of positions.
+    """
 
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.words: dict[bytes, int] = {}
+        self.parts: dict[str, int] = {}
+        self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.pattern = self._pattern(json.loads(definition))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = re.compile("|".join(re.escape(t.content) for t in added) or "(?!)")
+
+    @staticmethod
+    def _pattern(definition: dict) -> regex.Pattern | None:
+        """The pattern of a word's parts, if all that happens to a word is known here."""
+        steps = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+        normal, parting = steps[0].get("normalizers", []), steps[1].get("pretokenizers", [])
+        spaces = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
+        if normal != [{"type": "NFC"}, spaces, {"type": "Lowercase"}] or [p["type"] for p in parting] != ["Split", "ByteLevel"]:
+            return None
+        split, to_bytes = parting
+        known = (split["behavior"], split["invert"], to_bytes["add_prefix_space"], to_bytes["use_regex"]) == ("Removed", True, False, False)
+        return regex.compile(split["pattern"]["Regex"]) if known and "Regex" in split["pattern"] else None
+
+    def _encode(self, words: list[str]) -> list[int]:
+        return list(map(len, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+
+    def _count(self, words: list[str]) -> list[int]:
+        if self.pattern is None:
+            return self._encode(words)
+        parted = [self.pattern.findall(w.lower()) if LATIN.fullmatch(w) and not self.added.search(w) else None for w in words]
+        new = list({p for parts in parted if parts for p in parts}.difference(self.parts))
+        if new:
+            _make_room(self.parts, len(new))
+            # Models of bytes spell each byte as a character; a space, which no part has, becomes one too.
+            ((spelled, _),) = self.to_bytes.pre_tokenize_str(" ".join(new))
+            ((space, _),) = self.to_bytes.pre_tokenize_str(" ")
+            self.parts.update(zip(new, (len(self.tokenizer.model.tokenize(p)) for p in spelled.split(space))))
+        others = iter(self._encode([w for w, parts in zip(words, parted) if parts is None]))
+        return [next(others) if parts is None else sum(self._part(p) for p in parts) for parts in parted]
+
+    def _part(self, part: str) -> int:
+        if part not in self.parts:  # forgotten to make room
+            self.parts[part] = self._encode([part])[0]
+        return self.parts[part]
+
+    def count(self, texts: list[bytes]) -> list[int]:
+        counts = []
+        for text in texts:
+            words = text.split()
+            new = list(set(words).difference(self.words))
+            if new:
+                if _make_room(self.words, len(new)):
+                    new = list(set(words).difference(self.words))
+                self.words.update(zip(new, self._count([w.decode() for w in new])))
+            counts.append(sum(map(self.words.__getitem__, words)))
+        return counts
+
+
+def _make_room(known: dict, n: int) -> bool:
+    """Forget the oldest entries if ``n`` more would be too many; tell whether any were forgotten."""
+    full = len(known) + n > REMEMBERED
+    if full:
+        for old in list(islice(known, max(n, REMEMBERED // 4))):
+            del known[old]
+    return full
 
-def count_tokens(texts: list[bytes], definition: str) -> list[int]:
-    """The tokens of each text, for tokenizers that part a text at white space and drop it.
 
-    Such a text has the tokens of its words, so each distinct word is encoded once.
-    """
-    known = _word_counts(definition)
-    counts = []
-    for text in texts:
-        words = text.split()
-        new = set(words).difference(known)
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = set(words)
-            found = _tokenizer(definition).encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, map(len, found)))
-        counts.append(sum(map(known.__getitem__, words)))
-    return counts
+@cache
+def word_counter(definition: str) -> WordCounter:
+    """One counter for each worker, so that tasks share what it remembers."""
+    return WordCounter(definition)
 
 
 def _normalised(text: Column) -> Column:
@@ -87,7 +141,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_dir: str, limit: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = count_tokens(batch.column("body").cast(pa.binary()).to_pylist(), shared.value)
+            counts = word_counter(shared.value).count(batch.column("body").cast(pa.binary()).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(np.array(counts, np.int64))], ["digest", "n_tokens"])
 
     def known() -> DataFrame:
