@@ -36,12 +36,22 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class SliceHashes:
+    """Hashes of slices of one array; equal slices get equal hashes anywhere, in any array."""
+
+    def __init__(self, values: np.ndarray):
+        power, self.inverse = _powers(len(values))
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * power[: len(values)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of ``values[start:end]`` for every pair."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of ``values[start:end]`` for every pair; equal slices get equal hashes anywhere."""
-    power, inverse = _powers(len(values))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * power[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return SliceHashes(values).of(starts, ends)
 
 
 #: A random-looking value for each byte.
