@@ -49,3 +49,11 @@ def test_each_source_comes_near_its_target(documents, sources):
 def test_nothing_to_mix(documents):
     assert mix(documents([])).collect() == []
     assert [(r.times, r.target) for r in mix(documents([(1, " ", "en", "a"), (2, None, None, None)])).collect()] == [(0, 0.0)] * 2
+
+
+def test_documents_without_or_with_repeated_ids_fill_their_targets(documents):
+    rows = [(i % 50 if i % 2 else None, prose(i, 1 + i * 7 % 23), "en", "ab"[i % 3 % 2]) for i in range(300)]
+    target, taken = {r.source: r.target for r in mix(documents(rows)).collect()}, defaultdict(int)
+    for r in mixed_documents(documents(rows)).collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - t) <= 2 for s, t in target.items())

@@ -102,42 +102,57 @@ def fit_counts(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["source", "size"]].assign(copies=copies, taken=[t + e for t, e in zip(taken, extra)])
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, seed: int = 1) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target, times.
+def _by_source(df: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join on keys that may be null, keeping those of ``df``."""
+    other = other.select(*(F.col(k).alias(f"_{k}") for k in keys), *(c for c in other.columns if c not in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return df.join(other, same, how).drop(*(f"_{k}" for k in keys))
 
-    ``size`` counts words; documents without words are never taken, as they add nothing. Null is a
-    source of its own. Rows that repeat a document are separate documents. An empty table, or one
-    without words, gives targets of 0. Columns other than doc_id, source and text are not read.
-    """
+
+def _sized(docs: DataFrame, seed: int, *columns: Column) -> DataFrame:
+    """``columns`` of each document with its source, its size, and the random place that decides when it is taken."""
     # The hash covers the text too, so that rows without an id are drawn apart.
     drawn = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), drawn.alias("drawn")), "sizes")
-    rows = rows.withColumn("part", F.pmod("drawn", F.lit(PARTS)))
+    rows = docs.select(*columns, "source", word_count(F.col("text")).alias("size"), drawn.alias("drawn"))
+    return rows.withColumn("part", F.pmod("drawn", F.lit(PARTS)))
+
+
+def _plan(rows: DataFrame, weights: tuple[float, ...], share: float) -> tuple[DataFrame, DataFrame]:
+    """How many documents the mix takes of each source, size and part; and each source's size and target."""
     parts = rows.groupBy("source", "size", "part").agg(F.count("*").alias("n"))
     counts = parts.groupBy("source", "size").agg(F.sum("n").alias("n"))
     aims = stored(targets(counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")), weights, share), "targets")
-
-    def by_source(df: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-        other = other.select(*(F.col(k).alias(f"_{k}") for k in keys), *(c for c in other.columns if c not in keys))
-        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-        return df.join(other, same, how).drop(*(f"_{k}" for k in keys))
-
-    plan = by_source(counts, aims.select("source", "target"), "source").groupBy("source").applyInPandas(
+    fitted = _by_source(counts, aims.select("source", "target"), "source").groupBy("source").applyInPandas(
         fit_counts, "source string, size long, copies long, taken long"
     )
     before = F.sum("n").over(Window.partitionBy("source", "size").orderBy("part")) - F.col("n")
-    plan = by_source(parts.withColumn("before", before).drop("n"), plan, "source", "size")
-    rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("drawn", "doc_id"))
-    chosen = by_source(rows.withColumn("rank", rank), plan, "source", "size", "part", how="left")
-    times = F.coalesce(F.col("copies") + (F.col("before") + F.col("rank") <= F.col("taken")).cast("long"), F.lit(0))
-    return by_source(chosen, aims, "source").select("doc_id", "source", "size", "source_size", "target", times.alias("times"))
+    return _by_source(parts.withColumn("before", before).drop("n"), fitted, "source", "size"), aims
+
+
+def _times(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows with ``times``, how often the mix takes each. Equal rows may be taken differently often."""
+    rank = F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("drawn"))
+    chosen = _by_source(rows.withColumn("rank", rank), plan, "source", "size", "part", how="left")
+    return chosen.withColumn("times", F.coalesce(F.col("copies") + (F.col("before") + F.col("rank") <= F.col("taken")).cast("long"), F.lit(0)))
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, seed: int = 1) -> DataFrame:
+    """How often the mix takes each document: doc_id, source, size, source_size, target, times.
+
+    ``size`` counts words; documents without words are never taken, as they add nothing. Null is a
+    source of its own. Rows that repeat a document are separate documents. An empty table, or one
+    without words, gives targets of 0. Columns other than doc_id, source and text are not read.
+    """
+    rows = stored(_sized(docs, seed, F.col("doc_id")), "sizes")
+    plan, aims = _plan(rows, weights, share)
+    return _by_source(_times(rows, plan), aims, "source").select("doc_id", "source", "size", "source_size", "target", "times")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, seed: int = 1) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them. Rows that repeat a doc_id share their counts."""
-    times = mix(docs, weights, share, seed).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("times"))
-    copies = docs.alias("d").join(times.alias("t"), F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")))
-    return copies.select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.times"))).alias("_copy")).drop("_copy")
+    """The rows of ``docs``, with all their columns, as often as ``mix`` takes them; ids may be missing or repeated."""
+    plan, _ = _plan(stored(_sized(docs, seed), "sizes"), weights, share)
+    taken = _times(_sized(docs, seed, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), plan).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("long")))).select("row.*")
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
