@@ -7,6 +7,7 @@ one in the profile, with the longest distance for n-grams that the profile lacks
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,6 +28,8 @@ SAMPLE = 2000
 UNKNOWN = "und"
 #: Characters read at a time.
 BLOCK = 1 << 20
+#: A character that is part of no word; texts are only cut at these.
+BETWEEN_WORDS = re.compile(r"[\W\d_]")
 #: Least likeness to the nearest profile of a text that is taken for language at all.
 LEAST_LIKENESS = 0.05
 
@@ -43,14 +46,18 @@ def _ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     Letters are lower-cased; everything between two words is one space, which alone is no n-gram.
     An n-gram is kept as its code points, 21 bits each.
     """
-    found = []
-    for i in range(0, len(text), BLOCK):
-        codes = np.frombuffer(text[i : i + BLOCK].lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    found, start = [], 0
+    while start < len(text):
+        cut = BETWEEN_WORDS.search(text, start + BLOCK)
+        end = cut.end() if cut else len(text)
+        codes = np.frombuffer(text[start:end].lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         codes = np.concatenate([[0], np.where(_letters()[codes], codes, 0), [0]])
         codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
         pairs = codes[:-1] << 21 | codes[1:]
-        grams = np.concatenate([codes[codes != 0], pairs, pairs[:-1] << 21 | codes[2:]])
+        triples = (pairs[:-1] << 21 | codes[2:])[codes[1:-1] != 0]  # none reach into the next word
+        grams = np.concatenate([codes[codes != 0], pairs, triples])
         found.append(np.unique(grams[grams != 0], return_counts=True))
+        start = end
     if len(found) < 2:
         return found[0] if found else (np.empty(0, np.int64), np.empty(0, np.int64))
     grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)

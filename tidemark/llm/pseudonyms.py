@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
@@ -175,14 +176,17 @@ def replace_personal_data(text: str, key: bytes) -> tuple[str, Counter]:
     A value that fails its checks stays as it is; later kinds may still match it. What one kind has
     replaced is not looked at again.
     """
-    found, done = Counter(), []
+    found, done, starts = Counter(), [], []  # what was replaced, in the order of the text
     for kind, (form, replace) in KINDS.items():
         for match in re.finditer(form, text):
-            if not any(a < match.end() and match.start() < b for a, b, _ in done) and (new := replace(match[0], key)):
-                done.append((*match.span(), new))
+            i = bisect_left(starts, match.end())
+            # The last replaced value that starts before this one ends is the only one it can overlap.
+            if (not i or done[i - 1][1] <= match.start()) and (new := replace(match[0], key)):
+                done.insert(i, (*match.span(), new))
+                starts.insert(i, match.start())
                 found[kind] += 1
     parts, at = [], 0
-    for start, end, new in sorted(done):
+    for start, end, new in done:
         parts += [text[at:start], new]
         at = end
     return "".join(parts) + text[at:], found

@@ -130,10 +130,16 @@ def candidates(index: DataFrame, queries: dict[str, list[frozenset[str]]]) -> Da
     return has.select("doc_id", *(x.alias(f"may_{kind}") for kind, x in found.items())).where(" OR ".join(f"may_{k}" for k in found))
 
 
+#: Matches whose places are added up together.
+MATCHES = 256
+
+
 def spans(text: Column, rule: Rule) -> Column:
     """The matches of a rule in a text as an array of (start, end), in code points.
 
-    The text is parted at its matches; the lengths of parts and matches in turn give the places.
+    The text is parted at its matches; the lengths of parts and matches in turn give the places. These
+    are added up within blocks of matches, and from block to block, so that a text with very many of
+    them takes hardly longer for each.
     """
     pattern = F.lit(rule.pattern)
     gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
@@ -147,9 +153,20 @@ def spans(text: Column, rule: Rule) -> Column:
         kept = F.when(x["size"] >= rule.shortest, F.array(F.struct(begin.alias("start"), end.alias("end")))).otherwise(none)
         return F.struct(F.concat(state["found"], kept).alias("found"), end.alias("at"))
 
+    def placed(block: Column, at: Column) -> Column:
+        return F.aggregate(block, F.struct(none.alias("found"), at.alias("at")), step)["found"]
+
+    def several(rows: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(rows), F.lit(MATCHES))
+        blocks = F.transform(firsts, lambda i: F.slice(rows, i, MATCHES))
+        sizes = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, x: n + x["gap"] + F.coalesce(x["length"], F.lit(0))))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda at, n: F.array_append(at, F.element_at(at, -1) + n))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), placed))
+
     # The part after the last match has no length beside it, so it adds nothing.
     rows = F.arrays_zip(gaps.alias("gap"), lengths.alias("length"), checked.alias("size"))
-    return F.aggregate(rows, F.struct(none.alias("found"), F.lit(0).alias("at")), step)["found"]
+    # A transform over a single element keeps the searches to one for each text.
+    return F.transform(F.array(rows), lambda r: F.when(F.size(r) <= MATCHES, placed(r, F.lit(0))).otherwise(several(r)))[0]
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + PREFIX_RULES) -> DataFrame:
