@@ -37,11 +37,11 @@ def vals(r):
     return tuple(r[c] for c in VALUES)
 
 
-def keyed_history(tables_dir, tables=("staff_batches",)):
+def keyed_history(tables_dir, tables=("staff_batches",), without=None):
     """(id, commit, deleted, values) for load/upsert/delete commits, plus the commit list."""
     table, hist, commits = {}, [], []
     for commit, _bid, action, _cols, rows in batches(tables_dir, tables):
-        if action not in ("load", "upsert", "delete") or any(r["id"] is None for r in rows):
+        if commit == without or action not in ("load", "upsert", "delete") or any(r["id"] is None for r in rows):
             continue
         commits.append(commit)
         if action == "delete":

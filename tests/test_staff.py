@@ -115,6 +115,15 @@ def test_restore_version(spark, tables, replay):
     assert rows_of(staff.restore_version(spark, tables)) == want
 
 
+def test_undo_bad_batch(spark, tables, replay):
+    hist, commits = replay
+    upserts = {c for c, _, action, _, _ in B.batches(tables) if action == "upsert"}
+    bad = max((c for c in commits if c in upserts and c <= staff.BAD_BATCH_BY), default=None)
+    now, wanted = B.state(hist), B.state(B.keyed_history(tables, without=bad)[0])
+    want = {i: (v, now[i][1] if i in now and now[i][0] == v else staff.RESTORE_COMMIT) for i, (v, _) in wanted.items()}
+    assert rows_of(staff.undo_bad_batch(spark, tables)) == want
+
+
 def test_expire_history(spark, tables, replay):
     hist, _ = replay
     per = {}

@@ -139,17 +139,14 @@ def trend(
     )
 
 
-def restore_changes(history: DataFrame, keys: Sequence[str] | str, value_cols: Sequence[str], to_commit: str) -> DataFrame:
-    """Versions of a compensating commit that brings the table back to ``to_commit``.
+def compensation(now: DataFrame, wanted: DataFrame, keys: Sequence[str] | str, value_cols: Sequence[str]) -> DataFrame:
+    """Versions of a commit that turns the live rows ``now`` into the rows ``wanted``.
 
-    Keys live now but absent then are removed; keys absent now, or whose values
-    differ from then, are written with the old values. The caller stamps the
+    Only keys that one side lacks or whose values differ are written or removed. The caller stamps the
     result with the new commit and appends it; earlier history is untouched.
     """
     keys = _keys(keys)
-    now = as_of(history, keys)
-    then = as_of(history, keys, to_commit)
-    d = diff(then, now, keys, value_cols)
+    d = diff(wanted, now, keys, value_cols)
     removals = d.filter(F.col("change") == "added").select(*keys, F.lit(True).alias("deleted"))
     rewrites = d.filter(F.col("change") != "added").select(
         *keys, F.lit(False).alias("deleted"), *[F.col("old_row")[c].alias(c) for c in value_cols]
@@ -157,6 +154,11 @@ def restore_changes(history: DataFrame, keys: Sequence[str] | str, value_cols: S
     return rewrites.unionByName(removals, allowMissingColumns=True)
 
 
+def restore_changes(history: DataFrame, keys: Sequence[str] | str, value_cols: Sequence[str], to_commit: str) -> DataFrame:
+    """Versions of a compensating commit that brings the table back to ``to_commit``."""
+    return compensation(as_of(history, keys), as_of(history, keys, to_commit), keys, value_cols)
+
+
 def expire(history: DataFrame, keys: Sequence[str] | str, keep_from: str) -> DataFrame:
     """Versions still needed by any read at or after ``keep_from``.
 

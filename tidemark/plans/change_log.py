@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,45 +93,54 @@ def operation_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 SOURCE_KEYS = {("public", "person"): "id", ("public", "employees"): "emp_id", ("sales", "orders"): "order_no"}
 
 
-def per_table_cdc_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live rows of every selected source table, each applied by its own key.
+def source_table_changes(records: DataFrame, selected: Column | None = None) -> DataFrame:
+    """Applicable changes of every source table with a known key, with the data object as JSON text.
 
-    The live rows are written with one folder per source table and read back.
+    ``selected`` can leave tables out by the columns of parsed records.
     """
-    rules = selection_rules(spark, tables_dir)
-    parsed = parsed_records(load(spark, tables_dir, "change_records"), data_type=T.StringType())
+    parsed = parsed_records(records, data_type=T.StringType(), keep=[c for c in records.columns if c != "data"])
     key_schema = T.StructType([T.StructField(f, T.LongType()) for f in sorted(set(SOURCE_KEYS.values()))])
     # A generator keeps the three keys to one parse per row.
     parsed = parsed.select("*", F.inline(F.array(F.struct(F.from_json(F.col("data"), key_schema).alias("keys")))))
     keys = F.col("keys")
-    key_expr = None
+    key_expr = F.lit(None).cast("bigint")
     for (s, t), field in SOURCE_KEYS.items():
-        cond = (meta("schema-name") == s) & (meta("table-name") == t)
-        key_expr = F.when(cond, keys[field]) if key_expr is None else key_expr.when(cond, keys[field])
-    changes = (
-        parsed.filter(
-            selection_predicate(rules, meta("schema-name"), meta("table-name"))
-            & is_data_record()
-            & has_change_operation()
-            & iso_instant(meta("timestamp")).isNotNull()
-        )
+        key_expr = F.when((meta("schema-name") == s) & (meta("table-name") == t), keys[field]).otherwise(key_expr)
+    wanted = is_data_record() & has_change_operation() & iso_instant(meta("timestamp")).isNotNull()
+    return (
+        parsed.filter(wanted if selected is None else selected & wanted)
         .select(
-            "sequence",
-            "shard",
+            *[c for c in records.columns if c != "data"],
             meta("schema-name").alias("schema_name"),
             meta("table-name").alias("table_name"),
-            key_expr.cast("string").alias("record_key"),
-            F.col("data"),
+            key_expr.alias("record_key"),
+            "data",
             operation_action(meta("operation")).alias("action"),
             iso_instant(meta("timestamp")).alias("changed_at"),
+            meta("transaction-id").alias("transaction_id"),
         )
         .filter(F.col("record_key").isNotNull())
     )
-    live = apply_changes(changes, ["schema_name", "table_name", "record_key"], change_order())
-    out = new_work_dir(spark, "fanout")
-    rows = live.select("schema_name", "table_name", "record_key", "data")
-    rows.write.partitionBy("schema_name", "table_name").parquet(out)
-    return spark.read.schema(rows.schema).parquet(out).select("schema_name", "table_name", "record_key", "data")
+
+
+TABLE_KEY = ["schema_name", "table_name", "record_key"]
+
+
+def per_table_cdc_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live rows of every selected source table, each applied by its own key.
+
+    The live rows are written with one folder per source table and read back.
+    """
+    selected = selection_predicate(selection_rules(spark, tables_dir), meta("schema-name"), meta("table-name"))
+    changes = source_table_changes(load(spark, tables_dir, "change_records").select("sequence", "shard", "data"), selected)
+    live = apply_changes(changes.withColumn("record_key", F.col("record_key").cast("string")), TABLE_KEY, change_order())
+    return by_source_table(live.select(*TABLE_KEY, "data"), new_work_dir(spark, "fanout"))
+
+
+def by_source_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows with one folder for each source table, and read them back."""
+    rows.write.partitionBy("schema_name", "table_name").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 # Columns a person change needs to be applied: key, values, order and action.

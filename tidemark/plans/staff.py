@@ -42,6 +42,7 @@ RANGE_END = "20250310000000000"
 DIFF_OLD = "20250305235959999"
 RESTORE_POINT = "20250305235959999"
 RESTORE_COMMIT = "20250316000000000"
+BAD_BATCH_BY = "20250311235959999"
 KEEP_FROM = "20250310000000000"
 EARLY_VERSION = "20250302235959999"
 SNAPSHOT_BEFORE = "20250308000000000"
@@ -117,6 +118,19 @@ def restore_version(spark: SparkSession, tables_dir: str, to: str = RESTORE_POIN
     return table.read().select(*OUT)
 
 
+def undo_bad_batch(spark: SparkSession, tables_dir: str, upto: str = BAD_BATCH_BY, commit: str = RESTORE_COMMIT) -> DataFrame:
+    """Undo the last upsert at or before ``upto`` by a new commit, keeping what all other batches wrote.
+
+    The rows to arrive at come from the history that the log gives without that batch.
+    """
+    table, commits = stored_history(staff_batches(spark, tables_dir), "staff-undo")
+    bad = commits.where((F.col("action") == "upsert") & (F.col("commit_time") <= upto)).agg(F.max("commit_time")).first()[0]
+    if bad is not None:
+        others = spark.read.parquet(f"{table.root}/events").where(F.col(C.COMMIT) != bad)
+        table.append_commit(commit, H.compensation(table.read(), H.as_of(C.version_history(others, VALUES), KEY), KEY, VALUES))
+    return table.read().select(*OUT)
+
+
 def expire_history(spark: SparkSession, tables_dir: str, keep_from: str = KEEP_FROM) -> DataFrame:
     """Remove the versions that no read at or after ``keep_from`` needs; return what is kept."""
     table = stored_table(spark, tables_dir, "staff-expire")
@@ -201,9 +215,8 @@ def compact_table(spark: SparkSession, tables_dir: str, before: str = SNAPSHOT_B
 
 def cluster(df: DataFrame, path: str, by: str, rows_per_file: int) -> None:
     """Rewrite ``df`` into files sorted by ``by`` with disjoint ranges, at most ``rows_per_file`` rows each."""
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     (
-        df.repartitionByRange(parts, F.col(by))
+        df.repartitionByRange(F.col(by))
         .sortWithinPartitions(by)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", rows_per_file)

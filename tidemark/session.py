@@ -49,9 +49,24 @@ def scratch_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Work folders that this process handed out.
+_work_dirs: list[str] = []
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
-    return f"{scratch_root(spark)}/tidemark-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{scratch_root(spark)}/tidemark-work/{name}-{uuid.uuid4().hex[:12]}"
+    _work_dirs.append(path)
+    return path
+
+
+def remove_work_dirs(spark: SparkSession) -> None:
+    """Delete what jobs of this process left in work folders.
+
+    Results of jobs are read from there: call this once they were written elsewhere or aren't needed.
+    """
+    while _work_dirs:
+        remove_own_path(spark, _work_dirs.pop())
 
 
 def _fs(spark: SparkSession, path: str):

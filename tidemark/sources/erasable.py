@@ -17,13 +17,13 @@ BUCKET = "_bucket"
 class ErasableTable:
     """A Parquet table below ``path`` in ``buckets`` folders by the hash of ``key``."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 256):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
         self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
 
     def _bucket(self, key: str | Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def write(self, rows: DataFrame, spread: int = 8) -> None:
+    def write(self, rows: DataFrame, spread: int = 4) -> None:
         """Write the table. The rows of a folder are dealt to ``spread`` tasks, so a hot key doesn't end in one."""
         placed = rows.withColumn(BUCKET, self._bucket(self.key))
         dealt = placed.repartition(BUCKET, F.pmod(F.xxhash64(*rows.columns), F.lit(spread)))
