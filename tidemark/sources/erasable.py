@@ -23,11 +23,14 @@ class ErasableTable:
     def _bucket(self, key: str | Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
-    def write(self, rows: DataFrame, spread: int = 4) -> None:
-        """Write the table. The rows of a folder are dealt to ``spread`` tasks, so a hot key doesn't end in one."""
-        placed = rows.withColumn(BUCKET, self._bucket(self.key))
-        dealt = placed.repartition(BUCKET, F.pmod(F.xxhash64(*rows.columns), F.lit(spread)))
-        dealt.withColumn("_kept", F.lit(True)).write.partitionBy(BUCKET).parquet(self.path)
+    def _write(self, rows: DataFrame, **options: str) -> None:
+        """Write rows that have a folder. Each folder's are written by one task, or by several if they are many."""
+        writer = rows.hint("rebalance", F.col(BUCKET)).write.options(**options)
+        writer.mode("overwrite" if options else "error").partitionBy(BUCKET).parquet(self.path)
+
+    def write(self, rows: DataFrame) -> None:
+        """Write the table, which must not exist yet."""
+        self._write(rows.withColumn(BUCKET, self._bucket(self.key)).withColumn("_kept", F.lit(True)))
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).where("_kept").drop("_kept", BUCKET)
@@ -49,6 +52,5 @@ class ErasableTable:
         marks = self.spark.createDataFrame([(b, False) for b in touched], f"{BUCKET} int, _kept boolean")
         staged = new_work_dir(self.spark, "erasure")
         kept.unionByName(marks, allowMissingColumns=True).select(*stored.columns).write.parquet(staged)
-        writer = self.spark.read.schema(stored.schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BUCKET).parquet(self.path)
+        self._write(self.spark.read.schema(stored.schema).parquet(staged), partitionOverwriteMode="dynamic")
         return touched
