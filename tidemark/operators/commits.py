@@ -140,7 +140,7 @@ def version_history(events: DataFrame, value_cols: Sequence[str], key: str = "id
     a load removes the live keys it does not write. The events are read twice,
     the second time only for the list of commits: store them first.
     """
-    w_commit = Window.orderBy("commit_time").rowsBetween(1, Window.unboundedFollowing)
+    w_commit = Window.orderBy(F.desc("commit_time")).rowsBetween(Window.unboundedPreceding, -1)
     next_load = applied_commits(events, key).select(
         F.col("commit_time").alias(COMMIT),
         F.min(F.when(F.col("action") == "load", F.col("commit_time"))).over(w_commit).alias("next_load"),

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import history as H
 from tidemark.session import list_dir_names, path_exists, remove_own_path
+from tidemark.sources.folders import write_in_folders
 
 COMMIT = "_commit_time"
 
@@ -61,13 +62,7 @@ class VersionedTable:
         supply the full schema and fill the others with nulls.
         """
         cols = [f.name for f in self.history_schema.fields if columns is None or f.name in (*self.keys, "deleted", COMMIT, *columns)]
-        (
-            versions.select(*cols)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(COMMIT)
-            .parquet(self.history_path)
-        )
+        write_in_folders(versions.select(*cols), COMMIT, self.history_path, replace=True)
 
     def append_commit(self, commit: str, versions: DataFrame) -> None:
         """Write (or re-write) the versions of one commit.
@@ -107,7 +102,8 @@ class VersionedTable:
         kept = H.expire(self.history(), self.keys, keep_from).filter(F.col(COMMIT) <= F.lit(keep_from))
         marks = self.spark.createDataFrame([(c,) for c in old], f"{COMMIT} string")
         staging = f"{self.root}/_staging/expire-{keep_from}-{uuid.uuid4().hex[:8]}"
-        kept.unionByName(marks, allowMissingColumns=True).write.partitionBy(COMMIT).parquet(staging)
+        # The staging folder is read whole, so it needs no folders of its own.
+        kept.unionByName(marks, allowMissingColumns=True).write.parquet(staging)
         self.write_history(self.spark.read.schema(self.history_schema).parquet(staging))
         remove_own_path(self.spark, staging)
         for s in [s for s in self._written_snapshots if s < keep_from]:
