@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sources.running_totals import RunningTotals
 from tidemark.sources.versioned import VersionedTable
 
 VALUES = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.IntegerType())])
@@ -28,3 +29,11 @@ def test_a_commit_is_one_file_before_and_after_expiry(spark, tmp_path):
     table.expire("006")
     assert set(files_by_folder(table.history_path).values()) == {1} and len(table.commits()) == 12
     assert table.history().count() == 40 * 7
+
+
+def test_changes_of_a_commit_are_one_file(spark, tmp_path):
+    totals = RunningTotals(spark, str(tmp_path), "v", "v")
+    changes = versions(spark).select("_commit_time", F.lit(None).cast("struct<v:int>").alias("before_image"), F.struct("v").alias("after_image"))
+    totals.add_changes(changes)
+    files = files_by_folder(tmp_path / "changes")
+    assert len(files) == 12 and set(files.values()) == {1}

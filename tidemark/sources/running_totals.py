@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.history import COMMIT
 from tidemark.session import list_dir_names, path_exists
+from tidemark.sources.folders import write_in_folders
 
 #: Sums are kept in decimals, so that what is taken away cancels exactly what was added.
 EXACT = "decimal(38,10)"
@@ -46,8 +47,7 @@ class RunningTotals:
 
     def add_changes(self, changes: DataFrame) -> None:
         """Store changes by commit. Storing a commit again replaces it, so a retried write counts once."""
-        writer = changes.select(COMMIT, "before_image", "after_image").write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(COMMIT).parquet(f"{self.root}/changes")
+        write_in_folders(changes.select(COMMIT, "before_image", "after_image"), COMMIT, f"{self.root}/changes", replace=True)
 
     def updated_to(self) -> str | None:
         """The last commit that the totals take in."""
