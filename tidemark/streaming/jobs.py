@@ -58,10 +58,14 @@ KEPT_ROW_ORDER = ("time_stamp", "op_timestamp", "operation", "name", "gender")
 
 
 def foreach_nonempty(func: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a batch function: the batch is persisted once and empty batches write nothing."""
+    """Wrap a batch function: the batch is persisted once and empty batches write nothing.
+
+    A batch comes in as few parts as its files have, however large they are. It is dealt into parts of
+    bounded size first, so no task has to read a large file's rows at once.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = batch.hint("rebalance").persist()
         try:
             if batch.isEmpty():
                 return
@@ -116,18 +120,22 @@ def apply_change_log_stream(
     history and its ignored records, with the reason, to
     ``<quarantine_path>/batch_id=<n>``.
     """
-    classified = classify_changes(parsed_records(records))
+    classified, applicable = classify_changes(parsed_records(records)), F.col("reason").isNull()
+    # Only what is written later: the payload of an ignored record, the fields of a change.
+    names = [*fields, "operation", "action", "changed_at"]
+    changed = [F.when(applicable, c).alias(n) for n, c in zip(names, change_columns(fields), strict=True)]
+    rows = classified.select(*RECORD_COLUMNS, "reason", F.when(~applicable, F.col("payload")).alias("payload"), *changed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ignored = batch.filter(F.col("reason").isNotNull())
         ignored.select(*RECORD_COLUMNS, "reason", "payload").write.mode("overwrite").parquet(
             f"{quarantine_path}/batch_id={batch_id:020d}"
         )
-        changes = batch.filter(F.col("reason").isNull()).select(*RECORD_COLUMNS, *change_columns(fields))
+        changes = batch.filter(applicable).select(*RECORD_COLUMNS, *names)
         table.write_batch(batch_id, changes)
         _maybe_compact(table, batch_id, compact_every)
 
-    writer = classified.writeStream.foreachBatch(foreach_nonempty(write)).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(foreach_nonempty(write)).option("checkpointLocation", checkpoint)
     return _start(writer, trigger).start()
 
 
