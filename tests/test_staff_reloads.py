@@ -97,6 +97,15 @@ def test_differences_from_a_snapshot_are_counted(spark):
     assert compare({k: v for k, v in right.items() if k != "3"})[2] == ("3", 2, 0, 1, 2)
 
 
+def test_snapshots_may_share_rows(spark):
+    """A made-up history, and snapshots that hold a row once for all commits that have it; one ends too late."""
+    history = spark.createDataFrame([("a", "1", False, 5), ("b", "1", False, 6), ("a", "2", True, None)], "id string, _commit_time string, deleted boolean, v int")
+    commits = spark.createDataFrame([("1",), ("2",), ("3",)], "commit_time string")
+    for until, differing in (("2", [0, 0, 0]), ("3", [0, 1, 0])):
+        rows = spark.createDataFrame([("a", 5, "1", "1", until), ("b", 6, "1", "1", None)], "id string, v int, _commit_time string, at string, until string")
+        assert [r.differing_ids for r in compare_with_snapshots(history, commits, rows, "id", ["v"]).orderBy("commit_time").collect()] == differing
+
+
 def test_history_scans_its_log_once(spark, data_root):
     log = staff_reloads.staff_log(spark, f"{data_root}/sf0.01").where(F.col("commit_time") <= staff.AS_OF)
     events = staff.C.log_events(log, staff.VALUES, upto=staff.AS_OF)

@@ -52,14 +52,21 @@ def running_checksums(history: DataFrame, commits: DataFrame, key: str, value_co
 def compare_with_snapshots(history: DataFrame, commits: DataFrame, snapshots: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
     """Per commit: live_rows, written_rows, removed_ids and differing_ids, the keys that history and snapshot disagree on.
 
-    ``snapshots`` holds the rows of all snapshots, with the commit they were written at in ``at``. Keys
-    differ if only one side has them or if their values or last writing commits differ, two nulls
-    being equal. Each side is read once for the checksums; rows are only joined for commits whose
-    checksums or numbers of rows differ.
+    ``snapshots`` holds the rows of all snapshots: each with ``at``, the first commit whose snapshot has it,
+    and ``until``, the first one after that whose snapshot lacks it (null if none does). Without a column
+    ``until`` it holds whole snapshots, with the commit of each in ``at``. Keys differ if only one side has
+    them or if their values or last writing commits differ, two nulls being equal. Each side is read once
+    for the checksums; rows are only joined for commits whose checksums or numbers of rows differ.
     """
-    stored = snapshots.select("at", *row_hashes([key, *value_cols, COMMIT])).groupBy(F.col("at").alias("commit_time"))
-    stored = stored.agg(F.count("*").alias("stored_rows"), *(c.alias(f"s{i}") for i, c in enumerate(_checksum(), 1)))
-    reads = running_checksums(history, commits, key, value_cols).join(stored, "commit_time", "left").na.fill(0)
+    if "until" not in snapshots.columns:
+        following = F.lead("commit_time").over(Window.orderBy("commit_time"))  # over one row for each commit
+        snapshots = snapshots.join(commits.select(F.col("commit_time").alias("at"), following.alias("until")), "at")
+    so_far = Window.orderBy("commit_time").rowsBetween(Window.unboundedPreceding, 0)
+    sides = F.array(F.struct(F.col("at").alias("commit_time"), F.lit(1).alias("rows")), F.struct(F.col("until").alias("commit_time"), F.lit(-1).alias("rows")))
+    stored = snapshots.select("at", "until", *row_hashes([key, *value_cols, COMMIT])).select("h1", "h2", F.inline(sides)).where("commit_time IS NOT NULL")
+    stored = commits.select("commit_time").join(stored.groupBy("commit_time").agg(F.sum("rows").alias("rows"), *_checksum()), "commit_time", "left").na.fill(0)
+    stored = stored.select("commit_time", F.sum("rows").over(so_far).alias("stored_rows"), *(F.bit_xor(f"h{i}").over(so_far).alias(f"s{i}") for i in (1, 2)))
+    reads = running_checksums(history, commits, key, value_cols).join(stored, "commit_time")
     same = (F.col("live_rows") == F.col("stored_rows")) & (F.col("h1") == F.col("s1")) & (F.col("h2") == F.col("s2"))
     result = reads.select("commit_time", "live_rows", "written_rows", "removed_ids", same.alias("same"))
 
@@ -67,11 +74,14 @@ def compare_with_snapshots(history: DataFrame, commits: DataFrame, snapshots: Da
     differing = sorted(r.commit_time for r in result.where("NOT same").select("commit_time").collect())
     if not differing:
         return result.select("commit_time", "live_rows", "written_rows", "removed_ids", F.lit(0).cast("bigint").alias("differing_ids"))
-    ended = F.lead(COMMIT).over(Window.partitionBy(key).orderBy(COMMIT))
-    held = F.filter(F.lit(differing), lambda c: (c >= F.col(COMMIT)) & (F.col("ended").isNull() | (c < F.col("ended"))))
+
+    def held(begin: str, end: str) -> Column:
+        return F.explode(F.filter(F.lit(differing), lambda c: (c >= F.col(begin)) & (F.col(end).isNull() | (c < F.col(end))))).alias("at")
+
     row = F.struct(COMMIT, *value_cols)
-    point = history.withColumn("ended", ended).where("NOT deleted").select(key, row.alias("read"), F.explode(held).alias("at"))
-    snap = snapshots.where(F.col("at").isin(differing)).select("at", key, row.alias("stored"))
+    ended = F.lead(COMMIT).over(Window.partitionBy(key).orderBy(COMMIT))
+    point = history.withColumn("ended", ended).where("NOT deleted").select(key, row.alias("read"), held(COMMIT, "ended"))
+    snap = snapshots.select(key, row.alias("stored"), held("at", "until"))
     apart = point.join(snap, ["at", key], "full_outer").where(~F.col("read").eqNullSafe(F.col("stored")))
     counts = apart.groupBy(F.col("at").alias("commit_time")).agg(F.count_distinct(key).alias("differing_ids"))
     return result.join(counts, "commit_time", "left").select(
